@@ -456,3 +456,24 @@ def quality(spark: SparkSession, root: str) -> DataFrame:
         parts.append(count_failures(failing, f"relationship:{HUB_NAMES[child]}.{col}"))
     return quality_report(parts)
 
+
+
+# DuckDB statement over the raw ``food_orders`` table stating the calendar
+# rows; used to test the Spark job.
+CALENDAR_SQL = """
+WITH s AS (
+  SELECT coalesce(min(CAST(try_strptime(trim(CASE WHEN orderdate IN ('', 'NULL', 'null', '\\N')
+                              THEN NULL ELSE orderdate END), '%Y-%m-%d %H:%M:%S') AS DATE)),
+                  DATE '2020-01-01') AS start_date
+  FROM food_orders),
+d AS (SELECT CAST(unnest(generate_series(start_date, DATE '2025-01-01', INTERVAL 1 DAY)) AS DATE)
+        AS calendar_date FROM s)
+SELECT ('0x' || substr(sha1('["' || strftime(calendar_date, '%Y-%m-%d') || '"]'), 1, 15))::BIGINT
+         AS date_dim_hk,
+       calendar_date,
+       year(calendar_date)::INTEGER AS year_nbr, quarter(calendar_date)::INTEGER AS quarter_nbr,
+       month(calendar_date)::INTEGER AS month_nbr, weekofyear(calendar_date)::INTEGER AS week_of_year,
+       dayofyear(calendar_date)::INTEGER AS day_of_year, dayofweek(calendar_date)::INTEGER AS day_of_week,
+       day(calendar_date)::INTEGER AS day_of_month, strftime(calendar_date, '%a') AS weekday_name
+FROM d
+"""

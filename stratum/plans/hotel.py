@@ -153,3 +153,60 @@ def kpi_report(spark, root): return kpis(gold(spark, root))
 def top_cities_report(spark, root): return top_cities(city_revenue(gold(spark, root)))
 def status_count_report(spark, root): return by_status(gold(spark, root))
 def room_type_report(spark, root): return by_room_type(gold(spark, root))
+
+
+# DuckDB statements over the raw ``hotel_bookings`` table stating what the
+# reports return; used to test the Spark jobs.
+CLEAN_BOOKINGS_CTE = """
+WITH b AS (
+  SELECT CASE WHEN booking_status IN ('', 'NULL', 'null') THEN NULL ELSE booking_status END
+           AS booking_status,
+         CASE WHEN room_type IN ('', 'NULL', 'null') THEN NULL ELSE room_type END AS room_type,
+         CASE WHEN num_guests IN ('', 'NULL', 'null') THEN NULL ELSE num_guests END AS num_guests,
+         CASE WHEN total_amount IN ('', 'NULL', 'null') THEN NULL ELSE total_amount END
+           AS total_amount,
+         CASE WHEN check_in_date IN ('', 'NULL', 'null') THEN NULL ELSE check_in_date END AS cin,
+         CASE WHEN check_out_date IN ('', 'NULL', 'null') THEN NULL ELSE check_out_date END AS cout
+  FROM hotel_bookings),
+d AS (
+  SELECT *,
+         coalesce(try_strptime(trim(cin), '%Y-%m-%d'), try_strptime(trim(cin), '%m/%d/%Y'))::DATE
+           AS check_in_date,
+         coalesce(try_strptime(trim(cout), '%Y-%m-%d'), try_strptime(trim(cout), '%m/%d/%Y'))::DATE
+           AS check_out_date
+  FROM b),
+clean AS (
+  SELECT CASE WHEN lower(booking_status) IN ('confirmeeed', 'confirmd') THEN 'Confirmed'
+              ELSE booking_status END AS booking_status,
+         room_type, check_in_date,
+         TRY_CAST(trim(num_guests) AS INTEGER) AS num_guests,
+         abs(round(TRY_CAST(trim(total_amount) AS DECIMAL(38,6)), 0))::DOUBLE AS total_amount
+  FROM d
+  WHERE check_in_date IS NOT NULL AND check_out_date IS NOT NULL
+    AND check_out_date >= check_in_date
+    AND (num_guests IS NULL OR regexp_full_match(trim(num_guests), '[+-]?[0-9]+')))
+"""
+
+BOOKINGS_PER_STATUS_SQL = CLEAN_BOOKINGS_CTE + """
+SELECT booking_status, count(*)::BIGINT AS total FROM clean GROUP BY booking_status
+"""
+
+BOOKINGS_PER_ROOM_TYPE_SQL = CLEAN_BOOKINGS_CTE + """
+SELECT room_type, count(*)::BIGINT AS total_bookings FROM clean GROUP BY room_type
+"""
+
+BOOKING_KPIS_SQL = CLEAN_BOOKINGS_CTE + """
+SELECT avg(total_amount) AS avg_booking_value, sum(num_guests)::BIGINT AS total_guests,
+       count(*)::BIGINT AS total_bookings, sum(total_amount) AS total_revenue FROM clean
+"""
+
+DAILY_BOOKINGS_SQL = CLEAN_BOOKINGS_CTE + """
+SELECT check_in_date AS date, count(*)::BIGINT AS total_booking, sum(total_amount) AS total_revenue
+FROM clean GROUP BY check_in_date
+"""
+
+RAW_STATUS_VALUES_SQL = """
+SELECT DISTINCT CASE WHEN booking_status IN ('', 'NULL', 'null') THEN NULL ELSE booking_status END
+  AS booking_status
+FROM hotel_bookings
+"""

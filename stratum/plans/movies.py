@@ -329,3 +329,39 @@ def ratings_stream(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
         stream = file_stream(spark, root, schema, "parquet", glob="ratings.parquet")
         consume_appends(stream, apply, checkpoint, AVAILABLE_NOW)
     return read_batches(spark, fact_path, fact_schema).drop("_batch")
+
+
+# DuckDB statements over the raw ``ratings`` and ``movies`` tables stating
+# what the analyses return; used to test the Spark jobs.
+STAGED_RATINGS_SQL = """
+SELECT userId AS user_id, movieId AS movie_id, rating,
+       make_timestamptz("timestamp" * 1000000) AS rating_timestamp
+FROM ratings
+"""
+
+MOST_ACTIVE_USERS_SQL = """
+SELECT userId AS user_id, count(*)::BIGINT AS number_of_ratings,
+       avg(rating) AS average_rating_given
+FROM ratings WHERE rating IS NOT NULL
+GROUP BY userId ORDER BY number_of_ratings DESC, user_id LIMIT 20
+"""
+
+ORPHAN_RATINGS_SQL = """
+SELECT r.movieId AS movie_id, count(*)::BIGINT AS failing_rows
+FROM ratings r
+WHERE r.rating IS NOT NULL AND r.movieId IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM movies m WHERE m.movieId = r.movieId)
+GROUP BY r.movieId
+"""
+
+GENRE_PAIRS_SQL = """
+SELECT movieId AS movie_id, unnest(string_split(genres, '|')) AS genre FROM movies
+"""
+
+GENRE_RATINGS_SQL = """
+WITH pairs AS (SELECT DISTINCT movieId, unnest(string_split(genres, '|')) AS genre FROM movies)
+SELECT p.genre, avg(r.rating) AS average_rating, count(DISTINCT r.movieId)::BIGINT AS total_movies
+FROM ratings r JOIN pairs p ON p.movieId = r.movieId
+WHERE r.rating IS NOT NULL
+GROUP BY p.genre
+"""
