@@ -477,3 +477,129 @@ SELECT ('0x' || substr(sha1('["' || strftime(calendar_date, '%Y-%m-%d') || '"]')
        day(calendar_date)::INTEGER AS day_of_month, strftime(calendar_date, '%a') AS weekday_name
 FROM d
 """
+
+
+# DuckDB statement over the raw food landing tables stating the yearly KPIs
+# (hubs, current dimension keys, fact resolution and aggregation in SQL);
+# used to test the Spark jobs end to end.
+YEARLY_KPIS_SQL = r"""
+WITH
+ln AS (
+  SELECT CAST(round(TRY_CAST(trim(CASE WHEN orderitemid IN ('', 'NULL', 'null', '\N') THEN NULL
+           ELSE orderitemid END) AS DECIMAL(38,6))) AS BIGINT) AS order_line_id,
+         CAST(round(TRY_CAST(trim(CASE WHEN orderid IN ('', 'NULL', 'null', '\N') THEN NULL
+           ELSE orderid END) AS DECIMAL(38,6))) AS BIGINT) AS order_id,
+         CAST(round(TRY_CAST(trim(CASE WHEN menuid IN ('', 'NULL', 'null', '\N') THEN NULL
+           ELSE menuid END) AS DECIMAL(38,6))) AS BIGINT) AS menu_id,
+         TRY_CAST(trim(CASE WHEN subtotal IN ('', 'NULL', 'null', '\N') THEN NULL
+           ELSE subtotal END) AS DECIMAL(14,2)) AS line_subtotal,
+         _src_file_ts AS ts, _ingested_at AS ing,
+         try_strptime(trim(modifieddate), '%Y-%m-%d %H:%M:%S') AS md
+  FROM food_order_lines),
+lines AS (
+  SELECT f.order_line_id, f.order_id, f.menu_id, l.line_subtotal
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_line_id ORDER BY ts, ing, md) AS r
+        FROM ln WHERE order_line_id IS NOT NULL) f
+  JOIN (SELECT *, row_number() OVER (PARTITION BY order_line_id ORDER BY ts DESC, ing DESC,
+          md DESC) AS r FROM ln WHERE order_line_id IS NOT NULL) l
+    ON f.order_line_id = l.order_line_id AND f.r = 1 AND l.r = 1),
+od AS (
+  SELECT CAST(round(TRY_CAST(trim(CASE WHEN orderid IN ('', 'NULL', 'null', '\N') THEN NULL
+           ELSE orderid END) AS DECIMAL(38,6))) AS BIGINT) AS order_id,
+         trim(CASE WHEN customerid IN ('', 'NULL', 'null', '\N') THEN NULL ELSE customerid END)
+           AS customer_id,
+         CAST(round(TRY_CAST(trim(CASE WHEN restaurantid IN ('', 'NULL', 'null', '\N') THEN NULL
+           ELSE restaurantid END) AS DECIMAL(38,6))) AS BIGINT) AS restaurant_id,
+         CAST(try_strptime(trim(orderdate), '%Y-%m-%d %H:%M:%S') AS DATE) AS order_date,
+         _src_file_ts AS ts, _ingested_at AS ing,
+         try_strptime(trim(modifieddate), '%Y-%m-%d %H:%M:%S %z') AS md
+  FROM food_orders),
+orders AS (
+  SELECT order_id, customer_id, restaurant_id, order_date
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ts, ing, md) AS r
+        FROM od WHERE order_id IS NOT NULL) WHERE r = 1),
+dl AS (
+  SELECT CAST(round(TRY_CAST(trim(CASE WHEN deliveryid IN ('', 'NULL', 'null', '\N') THEN NULL
+           ELSE deliveryid END) AS DECIMAL(38,6))) AS BIGINT) AS delivery_id,
+         CAST(round(TRY_CAST(trim(CASE WHEN orderid IN ('', 'NULL', 'null', '\N') THEN NULL
+           ELSE orderid END) AS DECIMAL(38,6))) AS BIGINT) AS order_id,
+         CAST(round(TRY_CAST(trim(CASE WHEN deliveryagentid IN ('', 'NULL', 'null', '\N') THEN NULL
+           ELSE deliveryagentid END) AS DECIMAL(38,6))) AS BIGINT) AS rider_id,
+         trim(CASE WHEN deliverystatus IN ('', 'NULL', 'null', '\N') THEN NULL
+           ELSE deliverystatus END) AS delivery_status,
+         _src_file_ts AS ts, _ingested_at AS ing,
+         try_strptime(trim(modifieddate), '%Y-%m-%d %H:%M:%S') AS md
+  FROM food_deliveries),
+dhub AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY delivery_id, order_id, rider_id
+                   ORDER BY ts DESC, ing DESC, md DESC) AS r
+                 FROM dl WHERE delivery_id IS NOT NULL AND order_id IS NOT NULL
+                   AND rider_id IS NOT NULL) WHERE r = 1),
+deliv AS (
+  SELECT order_id, rider_id, delivery_status
+  FROM (SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY ts DESC, ing DESC, md DESC,
+          delivery_id, rider_id) AS r2 FROM dhub) WHERE r2 = 1),
+cust AS (
+  SELECT DISTINCT trim(customerid) AS customer_id FROM food_customers
+  WHERE customerid NOT IN ('', 'NULL', 'null', '\N') AND customerid IS NOT NULL),
+ad AS (
+  SELECT CAST(round(TRY_CAST(trim(CASE WHEN addressid IN ('', 'NULL', 'null', '\N') THEN NULL
+           ELSE addressid END) AS DECIMAL(38,6))) AS BIGINT) AS address_id,
+         trim(CASE WHEN customerid IN ('', 'NULL', 'null', '\N') THEN NULL ELSE customerid END)
+           AS customer_id,
+         CASE WHEN primaryflag IN ('', 'NULL', 'null', '\N') THEN NULL ELSE primaryflag END
+           AS is_primary,
+         _src_file_ts AS ts, _ingested_at AS ing,
+         try_strptime(trim(modifieddate), '%Y-%m-%dT%H:%M:%S') AS md
+  FROM food_addresses),
+addr AS (
+  SELECT customer_id, min(address_id) AS address_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY address_id ORDER BY ts DESC, ing DESC, md DESC)
+          AS r FROM ad WHERE address_id IS NOT NULL)
+  WHERE r = 1 AND coalesce(upper(trim(is_primary)) IN ('Y', 'YES', '1', 'TRUE'), false)
+  GROUP BY customer_id),
+rs AS (
+  SELECT CAST(round(TRY_CAST(trim(CASE WHEN restaurantid IN ('', 'NULL', 'null', '\N') THEN NULL
+           ELSE restaurantid END) AS DECIMAL(38,6))) AS BIGINT) AS restaurant_id,
+         CAST(round(TRY_CAST(trim(CASE WHEN locationid IN ('', 'NULL', 'null', '\N') THEN NULL
+           ELSE locationid END) AS DECIMAL(38,6))) AS BIGINT) AS location_id,
+         _src_file_ts AS ts, _ingested_at AS ing, trim(modifieddate) AS md
+  FROM food_restaurants),
+rest AS (
+  SELECT restaurant_id, location_id
+  FROM (SELECT *, row_number() OVER (PARTITION BY restaurant_id ORDER BY ts DESC, ing DESC,
+          md DESC) AS r FROM rs WHERE restaurant_id IS NOT NULL) WHERE r = 1),
+loc AS (
+  SELECT DISTINCT CAST(round(TRY_CAST(trim(locationid) AS DECIMAL(38,6))) AS BIGINT) AS location_id
+  FROM food_locations),
+menu AS (
+  SELECT DISTINCT CAST(round(TRY_CAST(trim(menuid) AS DECIMAL(38,6))) AS BIGINT) AS menu_id
+  FROM food_menu),
+rider AS (
+  SELECT DISTINCT CAST(round(TRY_CAST(trim(deliveryagentid) AS DECIMAL(38,6))) AS BIGINT)
+    AS rider_id FROM food_riders),
+cal AS (
+  SELECT CAST(unnest(generate_series(min(order_date), DATE '2025-01-01', INTERVAL 1 DAY)) AS DATE)
+    AS calendar_date FROM orders),
+fact AS (
+  SELECT l.order_line_id, l.order_id, l.line_subtotal, o.order_date, d.delivery_status
+  FROM lines l
+  JOIN orders o ON o.order_id = l.order_id
+  JOIN deliv d ON d.order_id = l.order_id
+  JOIN cust c ON c.customer_id = o.customer_id
+  JOIN addr a ON a.customer_id = o.customer_id
+  JOIN rest r ON r.restaurant_id = o.restaurant_id
+  JOIN loc ON loc.location_id = r.location_id
+  JOIN menu m ON m.menu_id = l.menu_id
+  JOIN rider rd ON rd.rider_id = d.rider_id
+  JOIN cal ON cal.calendar_date = o.order_date)
+SELECT CAST(year(order_date) AS INTEGER) AS year,
+       CAST(sum(line_subtotal) AS DECIMAL(38,2)) AS total_revenue,
+       count(DISTINCT order_id)::BIGINT AS total_orders,
+       CAST(round(sum(line_subtotal) / count(DISTINCT order_id), 2) AS DECIMAL(38,2))
+         AS avg_revenue_per_order,
+       CAST(round(sum(line_subtotal) / count(*), 2) AS DECIMAL(38,2)) AS avg_revenue_per_item,
+       max(line_subtotal) AS max_order_value
+FROM fact WHERE delivery_status = 'Delivered'
+GROUP BY 1
+"""

@@ -60,3 +60,7 @@ def test_job_matches_statement(spark, sf01, name, job, sql):
 
 def test_staged_ratings(spark, sf01):
     assert same(movies.staging_report(spark, sf01), duck_rows(sf01, movies.STAGED_RATINGS_SQL))
+
+
+def test_food_yearly_kpis_end_to_end(spark, sf01):
+    assert same(food.yearly_kpis(spark, sf01), duck_rows(sf01, food.YEARLY_KPIS_SQL))
