@@ -10,6 +10,7 @@ the written table, so later reads start from files rather than lineage.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,10 +68,35 @@ def hub_output(hub: DataFrame, entity: Entity) -> DataFrame:
     return tag_columns(hub.select(*entity.hub_columns), entity.hub_tags)
 
 
+# Hubs that carry a sequence key numbered in order of first arrival.
+SEQUENCED = {"location": "location_sk", "restaurant": "restaurant_sk"}
+
+
+def sequence_keys(images: DataFrame, entity: Entity, name: str,
+                  existing: DataFrame | None = None) -> DataFrame:
+    """Sequence keys in order of first arrival (file time, load time, key); keys
+    already numbered in ``existing`` keep their number and new keys continue
+    after its maximum, so several runs give the same numbers as one."""
+    keys = list(entity.keys)
+    first = first_arrivals(images.where(F.col(keys[0]).isNotNull()), keys)
+    start = F.lit(0)
+    if existing is not None:
+        first = first.join(existing.select(*keys), keys, "left_anti")
+        start = F.coalesce(existing.agg(F.max(name)).scalar(), F.lit(0))
+    numbered = assign_sequence(first, [F.col("_first.ts"), F.col("_first.ing"),
+                                       *[F.col(k) for k in keys]], name, start)
+    new = numbered.select(*keys, name)
+    return new if existing is None else existing.select(*new.columns).unionByName(new)
+
+
 def hub_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Write the hub (with its sequence key where it has one) and return its columns."""
     entity = ENTITIES[name]
     out = hub_output(hub_state(spark, root, entity), entity)
-    return materialize(out, HUB_NAMES[name])
+    if name in SEQUENCED:
+        images = refine(landing(spark, root, entity), entity)
+        out = out.join(sequence_keys(images, entity, SEQUENCED[name]), list(entity.keys), "left")
+    return materialize(out, HUB_NAMES[name]).select(*entity.hub_columns)
 
 
 def location_hub(spark, root): return hub_table(spark, root, "location")
@@ -218,6 +244,28 @@ class FoodModel:
             self._cache[name] = hub_state(self.spark, self.root, ENTITIES[name])
         return self._cache[name]
 
+    def images(self, name: str) -> DataFrame:
+        return refine(landing(self.spark, self.root, ENTITIES[name]), ENTITIES[name])
+
+    def narrow_hub(self, name: str, columns) -> DataFrame:
+        """The hub restricted to its keys and ``columns``: the merge aggregates
+        only what the caller reads, since Spark cannot prune fields inside an
+        aggregate's struct."""
+        entity = ENTITIES[name]
+        keys = list(entity.keys)
+        extra = ["_order"] + [c for c in columns if c not in keys]
+        rows = self.images(name).select(*keys, *extra, "_batch_ts")
+        if entity.merge == "partial":
+            update = [c for c in entity.update_cols if c in columns]
+            return upsert_partial(None, rows.drop("_batch_ts"), keys, update)
+        return upsert(None, rows.drop("_batch_ts"), keys)
+
+    def key_set(self, name: str) -> DataFrame:
+        """Keys present in the hub: existence is all the fact needs from some dimensions."""
+        keys = list(ENTITIES[name].keys)
+        return self.images(name).select(*keys).where(
+            reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])).distinct()
+
     def restaurant_versions(self) -> DataFrame:
         if "restaurant_dim" not in self._cache:
             self._cache["restaurant_dim"] = history_state(self.spark, self.root,
@@ -233,11 +281,20 @@ class FoodModel:
     def fact(self, with_version: bool = False) -> DataFrame:
         key = f"fact{with_version}"
         if key not in self._cache:
-            dims = {n: self.hub(n) for n in DIMENSIONS}
-            if with_version:
-                dims["restaurant"] = current_rows(self.restaurant_versions())
-            self._cache[key] = build_fact(self.hub("order_lines"), self.hub("orders"),
-                                          self.hub("delivery"), dims, self.dates())
+            dims = {n: self.key_set(n) for n in ("customer", "location", "menu", "rider")}
+            dims["address"] = self.narrow_hub("address", ["customer_uid_fk", "is_primary"])
+            dims["restaurant"] = (current_rows(self.restaurant_versions()) if with_version
+                                  else self.narrow_hub("restaurant", ["location_id_fk"]))
+            lines = self.narrow_hub("order_lines", ["order_id_fk", "menu_id_fk", "quantity",
+                                                    "unit_price", "line_subtotal"])
+            orders = self.narrow_hub("orders", ["customer_uid_fk", "restaurant_id_fk",
+                                                "ordered_at"])
+            # The latest image over an order's delivery rows is the latest of its
+            # hub rows, so the delivery is chosen straight from the images.
+            deliveries = self.images("delivery").where(
+                F.col("delivery_id").isNotNull() & F.col("order_id_fk").isNotNull()
+                & F.col("rider_id_fk").isNotNull())
+            self._cache[key] = build_fact(lines, orders, deliveries, dims, self.dates())
         return self._cache[key]
 
 
@@ -404,18 +461,10 @@ def first_arrivals(images: DataFrame, keys) -> DataFrame:
 
 def restaurant_sequence(spark: SparkSession, root: str, existing: DataFrame | None = None
                         ) -> DataFrame:
-    """Sequence keys in order of first arrival; keys already numbered in
-    ``existing`` keep their number and new keys continue after its maximum."""
-    images = refine(landing(spark, root, ENTITIES["restaurant"]), ENTITIES["restaurant"])
-    first = first_arrivals(images.where(F.col("restaurant_id").isNotNull()), ["restaurant_id"])
-    start = F.lit(0)
-    if existing is not None:
-        first = first.join(existing.select("restaurant_id"), "restaurant_id", "left_anti")
-        start = F.coalesce(existing.agg(F.max("restaurant_sk")).scalar(), F.lit(0))
-    numbered = assign_sequence(first, [F.col("_first.ts"), F.col("_first.ing"),
-                                       F.col("restaurant_id")], "restaurant_sk", start)
-    new = numbered.select("restaurant_id", "restaurant_sk")
-    return new if existing is None else existing.select(*new.columns).unionByName(new)
+    """Restaurant sequence keys in order of first arrival, stable across runs."""
+    entity = ENTITIES["restaurant"]
+    images = refine(landing(spark, root, entity), entity)
+    return sequence_keys(images, entity, "restaurant_sk", existing)
 
 
 # ---------------------------------------------------------------- checks

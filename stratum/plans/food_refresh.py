@@ -92,6 +92,9 @@ class FoodRefresh:
             hubs[name] = self._write(food.merge_hub(self._read(prev, f"hub_{name}"),
                                                     new_images[name], ENTITIES[name]),
                                      run, f"hub_{name}")
+        for name, sk in food.SEQUENCED.items():
+            self._write(food.sequence_keys(new_images[name], ENTITIES[name], sk,
+                                           self._read(prev, f"seq_{name}")), run, f"seq_{name}")
         for name in DIMENSIONS:
             dims[name] = self._write(food.apply_history(self._read(prev, f"dim_{name}"),
                                                         new_images[name], ENTITIES[name]),

@@ -27,6 +27,8 @@ def test_incremental_refresh_equals_batch(spark, data_root):
     assert rows(job.table("fact"), fact_cols) == rows(food.order_fact(spark, root), fact_cols)
     hub = ENTITIES["orders"].hub_columns
     assert rows(job.table("hub_orders"), hub) == rows(food.order_header(spark, root), hub)
+    seq = job.table("seq_restaurant")
+    assert rows(seq) == rows(food.restaurant_sequence(spark, root))
     for name in ("customer", "address"):
         e = ENTITIES[name]
         cur = job.table(f"dim_{name}").where("is_current_row")
