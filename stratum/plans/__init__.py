@@ -1,0 +1 @@
+"""The five domains built from the operators: food, hotel, rental, movies and sales."""

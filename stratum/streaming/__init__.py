@@ -1,0 +1 @@
+"""Structured Streaming jobs: file ingest, exactly-once consumers, versioned merges."""
