@@ -210,3 +210,26 @@ SELECT DISTINCT CASE WHEN booking_status IN ('', 'NULL', 'null') THEN NULL ELSE
   AS booking_status
 FROM hotel_bookings
 """
+
+AUDIT_COUNTS_SQL = """
+WITH b AS (
+  SELECT CASE WHEN customer_email IN ('', 'NULL', 'null') THEN NULL ELSE customer_email END AS email,
+         CASE WHEN total_amount IN ('', 'NULL', 'null') THEN NULL ELSE total_amount END AS amount,
+         coalesce(try_strptime(trim(CASE WHEN check_in_date IN ('', 'NULL', 'null') THEN NULL
+                    ELSE check_in_date END), '%Y-%m-%d'),
+                  try_strptime(trim(CASE WHEN check_in_date IN ('', 'NULL', 'null') THEN NULL
+                    ELSE check_in_date END), '%m/%d/%Y'))::DATE AS cin,
+         coalesce(try_strptime(trim(CASE WHEN check_out_date IN ('', 'NULL', 'null') THEN NULL
+                    ELSE check_out_date END), '%Y-%m-%d'),
+                  try_strptime(trim(CASE WHEN check_out_date IN ('', 'NULL', 'null') THEN NULL
+                    ELSE check_out_date END), '%m/%d/%Y'))::DATE AS cout
+  FROM hotel_bookings)
+SELECT 'bad_email' AS check_name,
+       count(*) FILTER (WHERE email IS NULL OR NOT email LIKE '%@%.%')::BIGINT AS failing_rows FROM b
+UNION ALL
+SELECT 'negative_amount', count(*) FILTER (WHERE TRY_CAST(trim(amount) AS DECIMAL(38,6)) < 0)::BIGINT
+FROM b
+UNION ALL
+SELECT 'reversed_dates', count(*) FILTER (WHERE cin IS NOT NULL AND cout IS NOT NULL AND cout < cin)
+  ::BIGINT FROM b
+"""

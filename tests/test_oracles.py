@@ -45,6 +45,7 @@ CASES = [
     ("hotel_kpis", hotel.kpi_report, hotel.BOOKING_KPIS_SQL),
     ("hotel_daily", hotel.daily_report, hotel.DAILY_BOOKINGS_SQL),
     ("hotel_status_values", hotel.status_report, hotel.RAW_STATUS_VALUES_SQL),
+    ("hotel_audit", hotel.audit_report, hotel.AUDIT_COUNTS_SQL),
     ("movies_user_engagement", movies.user_engagement_report, movies.MOST_ACTIVE_USERS_SQL),
     ("movies_rating_orphans", movies.rating_orphans_report, movies.ORPHAN_RATINGS_SQL),
     ("movies_genre_pairs", movies.genre_pairs_report, movies.GENRE_PAIRS_SQL),
