@@ -62,7 +62,6 @@ def _base_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir must name a shared folder when running on a cluster")
     base = tempfile.mkdtemp(prefix="stratum-")
     spark.sparkContext.setCheckpointDir(base)
-    spark.conf.set("spark.checkpoint.dir", base)
     return base
 
 
