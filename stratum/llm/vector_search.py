@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from stratum.sources import materialize
 
 # Candidates and queries that meet in a task, and queries compared at once.
-PART_ROWS = 8192
-BLOCK_ROWS = 4096
-AT_ONCE = 256
+PART_ROWS = 32768
+BLOCK_ROWS = 1024
+AT_ONCE = 128
+RERANK_ROWS = 2048
 SEED = 7
 # Width of the error bound in standard deviations of the estimate.
-BOUND = 3.0
+BOUND = 2.0
 EMPTY = pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()),
                   "score": pa.array([], pa.float64())})
 
@@ -64,16 +65,19 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     exact[np.isneginf(np.take_along_axis(estimate, promising, 1))] = -np.inf
     bar = np.partition(exact, first - k, axis=1)[:, first - k] if first >= k else np.full(len(queries), -np.inf)
     high = estimate + (bound * length)[:, None].astype(np.float32) * error.astype(np.float32)
-    which, candidate = np.nonzero((high >= bar[:, None].astype(np.float32)) & ~np.isneginf(estimate))
-    seen = np.zeros(estimate.shape, bool)
-    np.put_along_axis(seen, promising, True, 1)
-    new = ~seen[which, candidate]
-    which, candidate = which[new], candidate[new]
-    score = np.concatenate([np.einsum("nd,nd->n", queries[which[i:i + 65536]], vectors[candidate[i:i + 65536]])
-                            for i in range(0, max(len(which), 1), 65536)])
-    which = np.concatenate([np.repeat(np.arange(len(queries)), first), which])
-    candidate = np.concatenate([promising.ravel(), candidate])
-    score = np.concatenate([exact.ravel(), score])
+    np.put_along_axis(high, promising, -np.inf, 1)
+    if own is not None:
+        high[own] = -np.inf
+    floor = np.maximum(bar, np.finfo(np.float32).min).astype(np.float32)
+    which, candidate = np.divmod(np.flatnonzero(high >= floor[:, None]), len(ids))
+    score = np.empty(len(which))
+    for i in range(0, len(which), RERANK_ROWS):
+        part = slice(i, i + RERANK_ROWS)
+        score[part] = np.einsum("nd,nd->n", queries[which[part]], vectors[candidate[part]])
+    good = score >= bar[which]
+    which = np.concatenate([np.repeat(np.arange(len(queries)), first), which[good]])
+    candidate = np.concatenate([promising.ravel(), candidate[good]])
+    score = np.concatenate([exact.ravel(), score[good]])
     order = np.lexsort((ids[candidate], -score, which))
     order = order[~np.isneginf(score[order])]
     rank = np.arange(len(order)) - np.searchsorted(which[order], which[order])
