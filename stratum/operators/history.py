@@ -122,9 +122,14 @@ def snapshot_hard_deletes(history: DataFrame | None, source: DataFrame, keys, up
     is_open = F.col(SNAP_TO).isNull() if open_end is None else (F.col(SNAP_TO) == open_val)
     present = source.select(*keys).distinct().withColumn("_present", F.lit(True))
     marked = snap.join(present, keys, "left")
+    was_closed = F.col(SNAP_TO).isNotNull() if open_end is None else (F.col(SNAP_TO) != open_val)
+    closed = history.where(was_closed).groupBy(*keys).agg(F.max(SNAP_TO).alias("_closed"))
+    marked = marked.join(closed, keys, "left")
     gone = is_open & F.col("_present").isNull()
-    return marked.select(*[F.when(gone, F.lit(as_of).cast("timestamp_ntz")).otherwise(F.col(c))
-                           .alias(c) if c == SNAP_TO else F.col(c) for c in snap.columns])
+    changed = {SNAP_TO: F.when(gone, F.greatest(F.lit(as_of).cast("timestamp_ntz"), SNAP_FROM))
+               .otherwise(F.col(SNAP_TO)),
+               SNAP_FROM: F.when(is_open, F.greatest(SNAP_FROM, "_closed")).otherwise(F.col(SNAP_FROM))}
+    return marked.select(*[changed.get(c, F.col(c)).alias(c) for c in snap.columns])
 
 
 def restore_before(changes: DataFrame, keys, seq, before: Column, columns) -> DataFrame:

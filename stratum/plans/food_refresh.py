@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from stratum.plans import food
 from stratum.plans.food_entities import DIMENSIONS, ENTITIES, refine
 from stratum.session import configure, work_path
+from stratum.sources.tables import read_if_exists
 
 TABLES = tuple(ENTITIES)
 
@@ -36,29 +37,25 @@ class FoodRefresh:
     def offsets_path(self) -> str:
         return f"{self.state_dir}/_offsets"
 
-    def committed(self) -> tuple[int, dict]:
-        """Last committed run number and the consumed file time per table."""
-        try:
-            log = self.spark.read.parquet(self.offsets_path)
-        except Exception:
-            return 0, {}
-        last = log.agg(F.max("run")).first()[0]
-        rows = log.where(F.col("run") == last).collect()
-        return int(last), {r["table"]: r["consumed_to"] for r in rows}
+    def committed(self) -> tuple[int, set]:
+        """Last committed run number and the file times of all batches consumed so far."""
+        log = read_if_exists(self.spark, self.offsets_path)
+        if log is None:
+            return 0, set()
+        rows = log.select("run", "batch").collect()
+        return max(r["run"] for r in rows), {r["batch"] for r in rows}
 
     def _landing(self, name: str) -> DataFrame:
         return food.landing(self.spark, self.root, ENTITIES[name])
 
-    def pending_batches(self, offsets: dict) -> list:
-        """File times not yet consumed by some table, oldest first. One value per
-        file, so the list is as long as the number of landing files."""
+    def pending_batches(self, consumed: set) -> list:
+        """File times not yet consumed, oldest first, however late they arrive. One
+        value per file, so the list is as long as the number of landing files."""
         times = None
         for name in TABLES:
             ts = self._landing(name).select("_src_file_ts")
-            if name in offsets:
-                ts = ts.where(F.col("_src_file_ts") > F.lit(offsets[name]))
             times = ts if times is None else times.unionByName(ts)
-        return sorted(r[0] for r in times.distinct().collect())
+        return sorted({r[0] for r in times.distinct().collect()} - consumed)
 
     # ------------------------------------------------------------ state
     def _path(self, run: int, table: str) -> str:
@@ -76,18 +73,20 @@ class FoodRefresh:
 
     # ------------------------------------------------------------ one run
     def run(self, max_batches: int | None = None) -> bool:
-        """Process pending batches (at most ``max_batches``); False when none were pending."""
-        prev, offsets = self.committed()
-        pending = self.pending_batches(offsets)
-        if not pending:
+        """Process pending batches (at most ``max_batches``); False when none were pending.
+
+        A batch older than one already consumed would change history that later
+        batches built on, so such a run starts again from all batches so far."""
+        last, consumed = self.committed()
+        batches = self.pending_batches(consumed)[:max_batches]
+        if not batches:
             return False
-        upper = pending[min(len(pending), max_batches or len(pending)) - 1]
-        run = prev + 1
+        run, prev, new = last + 1, last, batches
+        if consumed and batches[0] < max(consumed):
+            prev, new = 0, [*consumed, *batches]
         new_images, hubs, dims = {}, {}, {}
         for name in TABLES:
-            rows = self._landing(name).where(F.col("_src_file_ts") <= F.lit(upper))
-            if name in offsets:
-                rows = rows.where(F.col("_src_file_ts") > F.lit(offsets[name]))
+            rows = self._landing(name).where(F.col("_src_file_ts").isin(new))
             new_images[name] = refine(rows, ENTITIES[name])
             hubs[name] = self._write(food.merge_hub(self._read(prev, f"hub_{name}"),
                                                     new_images[name], ENTITIES[name]),
@@ -99,12 +98,11 @@ class FoodRefresh:
             dims[name] = self._write(food.apply_history(self._read(prev, f"dim_{name}"),
                                                         new_images[name], ENTITIES[name]),
                                      run, f"dim_{name}")
-        orders_seen = self._landing("orders").where(F.col("_src_file_ts") <= F.lit(upper))
+        orders_seen = self._landing("orders").where(F.col("_src_file_ts").isin([*consumed, *batches]))
         dates = self._write(food.calendar(orders_seen, self.as_of), run, "calendar")
         fact = self._write(self._refresh_fact(prev, new_images, hubs, dims, dates), run, "fact")
         self._write(food.yearly(fact), run, "yearly_kpis")
-        commit = [(run, name, upper) for name in TABLES]
-        self.spark.createDataFrame(commit, "run long, table string, consumed_to timestamp_ntz") \
+        self.spark.createDataFrame([(run, b) for b in batches], "run long, batch timestamp_ntz") \
             .write.mode("append").parquet(self.offsets_path)
         return True
 

@@ -18,7 +18,8 @@ from stratum.operators.quality import (check_no_nulls, check_relationship, check
 from stratum.operators.relational import top_k, union_distinct
 from stratum.session import configure
 from stratum.sources.files import load_seed
-from stratum.sources.tables import append_rows, materialize, read_source, write_table
+from stratum.sources.tables import (append_rows, materialize, read_if_exists, read_source,
+                                    write_table)
 from stratum.session import work_path
 
 # Epoch-second cutoff separating the pre-loaded fact from the incremental run.
@@ -318,19 +319,72 @@ def ratings_stream(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         staged = stage_ratings(batch)
-        try:
+        target = None
+        if read_if_exists(spark, fact_path) is not None:
             target = read_batches(spark, fact_path, fact_schema, before=batch_id).drop("_batch")
-        except Exception:
-            target = None
         new = ratings_incremental(target, staged)
         new.write.mode("overwrite").parquet(f"{fact_path}/_batch={batch_id}")
 
     for _ in range(runs):
-        stream = file_stream(spark, root, schema, "parquet", glob="ratings.parquet")
+        stream = file_stream(spark, f"{root}/ratings.parquet", schema)
         consume_appends(stream, apply, checkpoint, AVAILABLE_NOW)
     return read_batches(spark, fact_path, fact_schema).drop("_batch")
 
 
+TAG_KEY = ("user_id", "movie_id", "tag")
+
+
+def stage_tags(tags: DataFrame) -> DataFrame:
+    """Named columns and a timestamp for the exported user tags; null tags are left out."""
+    return tags.where(F.col("tag").isNotNull()).select(
+        F.col("userId").alias("user_id"), F.col("movieId").alias("movie_id"), "tag",
+        F.timestamp_seconds("timestamp").cast("timestamp_ntz").alias("tag_timestamp"),
+        F.col("exportedAt").cast("timestamp_ntz").alias("seen_at"))
+
+
+def apply_tag_export(history: DataFrame, export: DataFrame, at) -> DataFrame:
+    """The tag history after one full export, taken at ``at``.
+
+    New keys and newer timestamps open a version and close the one before it;
+    keys that the export lacks are closed. Versions of a key never overlap: one
+    starts no earlier than the last began and, after a deletion, than it ended.
+    """
+    now = F.lit(at).cast("timestamp_ntz")
+    found = export.groupBy(*TAG_KEY).agg(F.max("tag_timestamp").alias("_set"))
+    last = history.groupBy(*TAG_KEY).agg(
+        F.max_by(F.struct("tag_timestamp", "valid_from", "valid_to"), "seen_at").alias("_last"))
+    both = last.join(found, list(TAG_KEY), "full")
+    is_open = F.col("_last").isNotNull() & F.col("_last.valid_to").isNull()
+    opens = F.col("_set").isNotNull() & (~is_open | (F.col("_set") > F.col("_last.tag_timestamp")))
+    starts = F.greatest("_set", "_last.valid_from", "_last.valid_to")
+    closes = F.when(opens, starts).when(F.col("_set").isNull(), F.greatest("_last.valid_from", now))
+    changes = both.select(*TAG_KEY, "_set", opens.alias("_opens"), starts.alias("_starts"),
+                          F.when(is_open, closes).alias("_closes"))
+    kept = history.join(changes.where("_closes is not null").select(*TAG_KEY, "_closes"),
+                        list(TAG_KEY), "left").withColumn("valid_to", F.coalesce("valid_to", "_closes"))
+    opened = changes.where("_opens").select(
+        F.sha2(F.to_json(F.struct(*TAG_KEY)), 256).alias("row_key"), *TAG_KEY,
+        F.col("_set").alias("tag_timestamp"), now.alias("seen_at"), F.col("_starts").alias("valid_from"),
+        F.lit(None).cast("timestamp_ntz").alias("valid_to"))
+    return kept.select(*opened.columns).unionByName(opened)
+
+
+def tag_history(spark: SparkSession, root: str) -> DataFrame:
+    """History of user tags over all exports, oldest first, stored after each one."""
+    staged = stage_tags(read_source(configure(spark), root, "tags"))
+    exports = sorted(r[0] for r in read_source(spark, root, "tags").select(
+        F.col("exportedAt").cast("timestamp_ntz")).distinct().collect())
+    history = spark.createDataFrame([], TAG_HISTORY)
+    for at in exports:
+        history = materialize(apply_tag_export(history, staged.where(F.col("seen_at") == F.lit(at)), at),
+                              "tag-history")
+    return history
+
+
+TAG_HISTORY = ("row_key string, user_id bigint, movie_id bigint, tag string, tag_timestamp timestamp_ntz, "
+               "seen_at timestamp_ntz, valid_from timestamp_ntz, valid_to timestamp_ntz")
+
+
 # DuckDB statements over the raw ``ratings`` and ``movies`` tables stating
 # what the analyses return; used to test the Spark jobs.
 STAGED_RATINGS_SQL = """

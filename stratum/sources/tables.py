@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from stratum.session import work_path
@@ -12,6 +13,17 @@ def read_source(spark: SparkSession, root: str, name: str, alias: str | None = N
     return spark.read.parquet(f"{root.rstrip('/')}/{alias or name}.parquet")
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if there is no such path. Any other
+    failure to read is raised, so a storage error never looks like an empty table."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
 def write_table(df: DataFrame, path: str, mode: str = "overwrite", partition_by=None) -> str:
     """Create or replace a Parquet table. Never point ``path`` at a table the
     plan of ``df`` still reads: the old files are removed before they are read."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratum.sources.files import text_schema
+from stratum.sources.tables import read_if_exists
 
 AVAILABLE_NOW = {"availableNow": True}
 EVERY_MINUTE = {"processingTime": "1 minute"}
@@ -32,8 +33,12 @@ def _run(writer, trigger: dict | None, wait: bool = True):
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet",
                 glob: str | None = None, max_files: int | None = None, **options) -> DataFrame:
-    """A stream of the rows of files appearing under ``path`` (oldest first)."""
-    reader = spark.readStream.format(fmt).schema(schema).option("latestFirst", False)
+    """A stream of the rows of files appearing under ``path`` (oldest first).
+
+    A file counts whatever its age: by default, Spark skips files more than a
+    week older than the newest one it has seen."""
+    reader = (spark.readStream.format(fmt).schema(schema).option("latestFirst", False)
+              .option("maxFileAge", "36500d"))
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files:
@@ -109,9 +114,8 @@ class VersionedState:
         return f"{self.root}/_versions"
 
     def latest(self, below: int | None = None) -> int | None:
-        try:
-            log = self.spark.read.parquet(self.log)
-        except Exception:
+        log = read_if_exists(self.spark, self.log)
+        if log is None:
             return None
         if below is not None:
             log = log.where(F.col("version") < below)
