@@ -13,11 +13,13 @@ from stratum.sources import materialize
 from stratum.streaming.ingest import AVAILABLE_NOW, read_batches, write_batch
 
 BLANKS = r"[\x20\x09-\x0D]+"
-# State on disk, without space reserved ahead of need: there is a store per partition.
+# State on disk. There is a store per partition, so each has small buffers and
+# reserves no space ahead of need.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8",
 }
 
 
@@ -100,8 +102,10 @@ def exact_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text",
     named = docs.join(ids, F.col(key).eqNullSafe(ids["id"]), "left_semi")
     texts = materialize(named.select(F.xxhash64(key, text).alias("locator"),
                                      digest(body).alias("digest"), body.alias("body")), "hit-texts")
-    firsts = (hits.join(texts.withColumnRenamed("locator", "first"), ["digest", "first"])
-              .dropDuplicates(["digest"]).select("digest", F.col("body").alias("first_body")))
+    # Stored, so that the next join can split a digest that very many rows share.
+    firsts = materialize(hits.join(texts.withColumnRenamed("locator", "first"), ["digest", "first"])
+                         .dropDuplicates(["digest"])
+                         .select("digest", F.col("body").alias("first_body")), "first-texts")
     clashes = materialize(texts.join(firsts, "digest").where("body != first_body")
                           .select("digest", "locator", "body").distinct(), "clashes")
     if clashes.isEmpty():
