@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 UNKNOWN = "und"
 # Bounds of what is learned from: documents and characters of each per language,
 # and languages.
-SAMPLE_DOCS = 300
-SAMPLE_CHARS = 200
+SAMPLE_DOCS = 200
+SAMPLE_CHARS = 150
 MOST_LANGUAGES = 200
 # Texts are parsed in blocks of so many bytes, all blocks side by side.
-BLOCK = 512
-LANES = 16384
+BLOCK = 256
+LANES = 4096
+# Texts taken from a batch at once, so that few copies are in memory.
+AT_ONCE = 500
 PHRASE_BEGINS = np.int32(1 << 30)
 
 
@@ -142,11 +144,25 @@ class CrossParser:
         return phrases
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parser(samples: tuple[tuple[str, str], ...]) -> CrossParser:
     return CrossParser(dict(samples))
 
 
+def _predict(parser: CrossParser, texts: pa.Array) -> pa.Array:
+    names = np.array([*parser.languages, UNKNOWN], object)
+    bodies = [(x or "").encode() for x in texts.to_pylist()]
+    best, score = np.full(len(bodies), len(names) - 1), np.zeros(len(bodies))
+    if len(names) > 1:
+        phrases = parser.phrases(bodies)
+        full = np.array([len(b) > 0 for b in bodies], bool)
+        best = np.where(full, phrases.argmin(1), best)
+        rival = np.partition(phrases, 1, axis=1)[:, 1] if len(names) > 2 else np.inf
+        score = np.where(full, 1 - phrases.min(1) / np.maximum(rival, 1), 0.0)
+    return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score, pa.float64())],
+                                      ["lang_pred", "score"])
+
+
 def identify_languages(docs: DataFrame, samples: dict[str, str], text: str = "text") -> DataFrame:
     """Add ``lang_pred`` and ``score`` to each row, from its whole text alone.
 
@@ -164,17 +180,8 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], text: str = "te
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         parser = _parser(shared.value)
-        names = np.array([*parser.languages, UNKNOWN], object)
-        bodies = [(x or "").encode() for x in texts.to_pylist()]
-        best, score = np.full(len(bodies), len(names) - 1), np.zeros(len(bodies))
-        if len(names) > 1:
-            phrases = parser.phrases(bodies)
-            full = np.array([len(b) > 0 for b in bodies], bool)
-            best = np.where(full, phrases.argmin(1), best)
-            rival = np.partition(phrases, 1, axis=1)[:, 1] if len(names) > 2 else np.inf
-            score = np.where(full, 1 - phrases.min(1) / np.maximum(rival, 1), 0.0)
-        return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score)],
-                                          ["lang_pred", "score"])
+        return pa.concat_arrays([_predict(parser, texts.slice(at, AT_ONCE))
+                                 for at in range(0, max(len(texts), 1), AT_ONCE)])
 
     return (kept.withColumn("_guess", predict(letters_only(F.col(text))))
             .select(*kept.columns, "_guess.lang_pred", "_guess.score"))

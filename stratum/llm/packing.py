@@ -15,7 +15,7 @@ from stratum.llm.numbering import number_rows
 from stratum.llm.wordpieces import encoder, tokenizer_path
 
 END_ID = 1
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def token_pieces(docs: DataFrame, capacity: int = 4096, tokenizer: str | None = None,
@@ -43,8 +43,8 @@ def token_pieces(docs: DataFrame, capacity: int = 4096, tokenizer: str | None =
                      pa.array(numbers.astype(np.int64) * capacity), pa.array(lengths),
                      pa.array(pieces, pa.binary())], [key, "piece", "start", "length", "ids"])
 
-            for i, body in enumerate(batch.column(1).to_pylist()):
-                ids = encode.text(body or "") + end
+            for i, body in enumerate(batch.column(1)):
+                ids = encode.text(body.as_py() or "") + end
                 for k, at in enumerate(range(0, len(ids), step)):
                     owner.append(i)
                     number.append(k)

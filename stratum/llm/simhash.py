@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -29,25 +31,25 @@ def shingle_hashes(text: bytes, words: int = SHINGLE_WORDS) -> list[int]:
     return [xxhash.xxh64_intdigest(b" ".join(run), HASH_SEED) for run in runs]
 
 
-def fingerprints(texts: list[bytes], words: int = SHINGLE_WORDS) -> np.ndarray:
+def fingerprints(texts: Iterable[bytes], words: int = SHINGLE_WORDS) -> np.ndarray:
     """A 64-bit fingerprint per text: a bit is 1 if over half of the text's shingle
     hashes have it. Texts without words get 0."""
-    found = np.zeros(len(texts), np.uint64)
-    for i, text in enumerate(texts):
+    found = []
+    for text in texts:
         hashes = np.array(shingle_hashes(text, words), np.uint64)
         ones = np.zeros(BITS, np.int64)
         for at in range(0, len(hashes), AT_ONCE):
             part = hashes[at:at + AT_ONCE].astype("<u8").view(np.uint8).reshape(-1, 8)
             ones += np.unpackbits(part, axis=1, bitorder="little").sum(0, dtype=np.int64)
-        found[i] = np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0]
-    return found
+        found.append(np.packbits(2 * ones > len(hashes), bitorder="little").view("<u8")[0])
+    return np.array(found, np.uint64)
 
 
 def simhash(text: Column, words: int = SHINGLE_WORDS) -> Column:
     """The fingerprint of a text as a signed integer; null texts count as empty."""
     @F.arrow_udf("bigint")
     def fingerprint(texts: pa.Array) -> pa.Array:
-        return pa.array(fingerprints([(t or "").encode() for t in texts.to_pylist()], words).view(np.int64))
+        return pa.array(fingerprints(((t.as_py() or "").encode() for t in texts), words).view(np.int64))
 
     return fingerprint(text)
 
