@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 WORD_TOKENIZER = "word_bpe_49k.json"
 # Above this code point, normalisation can join or reorder characters.
 PLAIN_BELOW = 0x250
-MAX_CACHED = 200_000
+MAX_CACHED = 100_000
 MAX_CACHED_CHARS = 40
 
 
