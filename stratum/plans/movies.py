@@ -309,8 +309,8 @@ def ratings_stream(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
     incremental run against the table left by earlier batches (schema
     checked, only rows past its latest timestamp appended). Restarts resume
     from the checkpoint."""
-    from stratum.streaming.ingest import (AVAILABLE_NOW, consume_appends, file_stream,
-                                          read_batches)
+    from stratum.streaming.ingest import (AVAILABLE_NOW, consume_appends, read_batches,
+                                          table_stream)
     configure(spark)
     schema = spark.read.parquet(f"{root}/ratings.parquet").schema
     fact_path = work_path(spark, "fct_ratings_stream")
@@ -326,7 +326,7 @@ def ratings_stream(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
         new.write.mode("overwrite").parquet(f"{fact_path}/_batch={batch_id}")
 
     for _ in range(runs):
-        stream = file_stream(spark, f"{root}/ratings.parquet", schema)
+        stream = table_stream(spark, root, "ratings")
         consume_appends(stream, apply, checkpoint, AVAILABLE_NOW)
     return read_batches(spark, fact_path, fact_schema).drop("_batch")
 

@@ -48,6 +48,16 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, fmt: str =
     return reader.load(path)
 
 
+def table_stream(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """A stream of the rows of ``folder/table.parquet``, which may be one file or a
+    folder of part files."""
+    name = f"{table}.parquet"
+    stored = spark.read.parquet(f"{folder}/{name}")
+    if any(f.endswith(f"/{name}") for f in stored.inputFiles()):
+        return file_stream(spark, folder, stored.schema, glob=name)
+    return file_stream(spark, f"{folder}/{name}", stored.schema)
+
+
 def auto_ingest(spark: SparkSession, stage: str, columns, sink: str, checkpoint: str,
                 trigger: dict | None = None, wait: bool = True):
     """Load every new CSV file under ``stage`` into the Parquet table ``sink`` once.
