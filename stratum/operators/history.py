@@ -92,9 +92,11 @@ def snapshot(history: DataFrame | None, source: DataFrame, keys, updated_at: str
         mark = opened.select(*keys, F.col(SNAP_UPDATED).alias("_mark"))
         latest = src.join(mark, keys, "left").where(
             F.col("_mark").isNull() | (F.col("_u") > F.col("_mark"))).drop("_mark")
-    # One new version per key per run: the source's latest image.
-    w = Window.partitionBy(*keys).orderBy(F.col("_u").desc())
-    latest = latest.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    # One new version per key per run: the source's latest image, found map-side so
+    # that a key with very many rows never meets in one task. Wrapped, as null
+    # times would be skipped otherwise.
+    image = F.max_by(F.struct(*cols, "_u"), F.struct("_u"))
+    latest = latest.groupBy(*[F.col(k).alias(f"_key_{k}") for k in keys]).agg(image.alias("_i")).select("_i.*")
     new_rows = latest.select(
         *cols,
         F.md5(F.concat_ws("|", *[F.col(k).cast("string") for k in keys],

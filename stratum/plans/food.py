@@ -170,15 +170,14 @@ FACT_COLUMNS = ("order_line_id", "order_id", "customer_id", "address_id", "resta
                 "line_subtotal", "delivery_status", "estimated_time")
 
 
-def chosen_delivery(deliveries: DataFrame) -> DataFrame:
+def latest_delivery(deliveries: DataFrame, **more: str) -> DataFrame:
     """Per order, the delivery row with the latest landing image
-    (ties: lowest delivery id, then rider id)."""
+    (ties: lowest delivery id, then rider id). ``more`` names further columns."""
+    columns = {"rider_id": "rider_id_fk", "delivery_status": "ship_status", "estimated_time": "eta_text", **more}
     rank = F.struct(F.col("_order"), -F.col("delivery_id"), -F.col("rider_id_fk"))
-    best = deliveries.groupBy(F.col("order_id_fk").alias("order_id")).agg(
-        F.max_by(F.struct("rider_id_fk", "ship_status", "eta_text"), rank).alias("_d"))
-    return best.select("order_id", F.col("_d.rider_id_fk").alias("rider_id"),
-                       F.col("_d.ship_status").alias("delivery_status"),
-                       F.col("_d.eta_text").alias("estimated_time"))
+    chosen = F.max_by(F.struct(*[F.col(c).alias(name) for name, c in columns.items()]), rank)
+    return (deliveries.groupBy(F.col("order_id_fk").alias("order_id")).agg(chosen.alias("_d"))
+            .select("order_id", "_d.*"))
 
 
 def primary_address(addresses: DataFrame) -> DataFrame:
@@ -205,7 +204,7 @@ def build_fact(lines: DataFrame, orders: DataFrame, deliveries: DataFrame, dims:
     od = orders.select("order_id", F.col("customer_uid_fk").alias("customer_id"),
                        F.col("restaurant_id_fk").alias("restaurant_id"),
                        F.to_date("ordered_at").alias("order_date"))
-    f = ln.join(od, "order_id").join(chosen_delivery(deliveries), "order_id")
+    f = ln.join(od, "order_id").join(latest_delivery(deliveries), "order_id")
     cust = dims["customer"].select("customer_id")
     addr = primary_address(dims["address"])
     rest = dims["restaurant"].select("restaurant_id", F.col("location_id_fk").alias("location_id"),
@@ -266,6 +265,12 @@ class FoodModel:
         return self.images(name).select(*keys).where(
             reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys])).distinct()
 
+    def delivery_images(self) -> DataFrame:
+        """Images with a full key. The latest over an order's images is the latest of
+        its hub rows, so an order's delivery can be chosen without the hub."""
+        keys = ENTITIES["delivery"].keys
+        return self.images("delivery").where(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
+
     def restaurant_versions(self) -> DataFrame:
         if "restaurant_dim" not in self._cache:
             self._cache["restaurant_dim"] = history_state(self.spark, self.root,
@@ -289,12 +294,7 @@ class FoodModel:
                                                     "unit_price", "line_subtotal"])
             orders = self.narrow_hub("orders", ["customer_uid_fk", "restaurant_id_fk",
                                                 "ordered_at"])
-            # The latest image over an order's delivery rows is the latest of its
-            # hub rows, so the delivery is chosen straight from the images.
-            deliveries = self.images("delivery").where(
-                F.col("delivery_id").isNotNull() & F.col("order_id_fk").isNotNull()
-                & F.col("rider_id_fk").isNotNull())
-            self._cache[key] = build_fact(lines, orders, deliveries, dims, self.dates())
+            self._cache[key] = build_fact(lines, orders, self.delivery_images(), dims, self.dates())
         return self._cache[key]
 
 
@@ -360,6 +360,10 @@ def lifetime(yearly_rows: DataFrame) -> DataFrame:
 def lifetime_kpis(spark, root): return lifetime(yearly_kpis(spark, root))
 
 
+# Reports that read a KPI table several times read it from storage, so that the
+# fact below it is built once.
+
+
 def _pick_year(df: DataFrame, year):
     return F.lit(year) if year is not None else df.agg(F.max("year")).scalar()
 
@@ -370,7 +374,7 @@ def year_over_year(yearly_rows: DataFrame, year=None) -> DataFrame:
 
 
 def year_over_year_report(spark, root, year=None):
-    return year_over_year(yearly_kpis(spark, root), year)
+    return year_over_year(materialize(yearly_kpis(spark, root), "food_yearly_kpis"), year)
 
 
 def monthly_trend(monthly_rows: DataFrame, year=None) -> DataFrame:
@@ -382,7 +386,7 @@ def monthly_trend(monthly_rows: DataFrame, year=None) -> DataFrame:
 
 
 def monthly_trend_report(spark, root, year=None):
-    return monthly_trend(monthly_kpis(spark, root), year)
+    return monthly_trend(materialize(monthly_kpis(spark, root), "food_monthly_kpis"), year)
 
 
 def active_months(restaurant_rows: DataFrame, year=None) -> DataFrame:
@@ -392,7 +396,7 @@ def active_months(restaurant_rows: DataFrame, year=None) -> DataFrame:
 
 
 def active_months_report(spark, root, year=None):
-    return active_months(restaurant_kpis(spark, root), year)
+    return active_months(materialize(restaurant_kpis(spark, root), "food_restaurant_kpis"), year)
 
 
 def top_restaurants(restaurant_rows: DataFrame, year=None, month=None, k: int = 10) -> DataFrame:
@@ -407,7 +411,7 @@ def top_restaurants(restaurant_rows: DataFrame, year=None, month=None, k: int =
 
 
 def top_restaurants_report(spark, root, year=None, month=None):
-    return top_restaurants(restaurant_kpis(spark, root), year, month)
+    return top_restaurants(materialize(restaurant_kpis(spark, root), "food_restaurant_kpis"), year, month)
 
 
 # ---------------------------------------------------------------- governance
@@ -484,14 +488,16 @@ def orphan_lines(spark: SparkSession, root: str) -> DataFrame:
 def quality(spark: SparkSession, root: str) -> DataFrame:
     """Failure counts of not-null, unique and relationship checks over hubs and fact."""
     model = FoodModel(spark, root)
+    # Each is read by several checks.
+    hubs = {name: materialize(model.hub(name), table) for name, table in HUB_NAMES.items()}
     parts = []
     for name, table in HUB_NAMES.items():
-        hub = model.hub(name)
+        hub = hubs[name]
         keys = list(ENTITIES[name].keys)
         parts.append(not_null_counts(hub, table, keys))
         parts.append(count_failures(check_unique(hub, keys),
                                     f"unique:{table}.{','.join(keys)}"))
-    fact = model.fact()
+    fact = order_fact(spark, root)
     fkeys = ["order_line_id", "order_id"]
     parts.append(not_null_counts(fact, "food_order_fact", fkeys))
     parts.append(count_failures(check_unique(fact, fkeys),
@@ -501,7 +507,7 @@ def quality(spark: SparkSession, root: str) -> DataFrame:
             ("delivery", "order_id_fk", "orders", "order_id"),
             ("restaurant", "location_id_fk", "location", "location_id")]
     for child, col, parent, field in rels:
-        failing = check_relationship(model.hub(child), col, model.hub(parent), field)
+        failing = check_relationship(hubs[child], col, hubs[parent], field)
         parts.append(count_failures(failing, f"relationship:{HUB_NAMES[child]}.{col}"))
     return quality_report(parts)
 

@@ -145,8 +145,24 @@ def by_room_type(rows: DataFrame) -> DataFrame:
             .orderBy(F.col("total_bookings").desc(), F.col("room_type").asc_nulls_last()))
 
 
+def occupancy(rows: DataFrame) -> DataFrame:
+    """Rooms, guests and revenue of confirmed bookings per hotel and night.
+
+    Exact repeats count once. A stay covers the nights before its check-out day,
+    and its amount is spread evenly over them.
+    """
+    nights = F.datediff("check_out_date", "check_in_date")
+    stays = (rows.where(F.lower(F.trim("booking_status")) == "confirmed").distinct()
+             .withColumn("_nights", nights).where("_nights > 0"))
+    each = F.explode(F.sequence("check_in_date", F.date_sub("check_out_date", 1))).alias("night")
+    return (stays.select("hotel_id", each, "num_guests", (F.col("total_amount") / F.col("_nights")).alias("_share"))
+            .groupBy("hotel_id", "night").agg(F.count(F.lit(1)).alias("rooms"),
+                                              F.sum("num_guests").alias("guests"), F.sum("_share").alias("revenue")))
+
+
 def audit_report(spark, root): return audit(bronze_table(spark, root))
 def status_report(spark, root): return status_values(bronze_table(spark, root))
+def occupancy_report(spark, root): return occupancy(gold(spark, root))
 def daily_report(spark, root): return daily(gold(spark, root))
 def city_revenue_report(spark, root): return city_revenue(gold(spark, root))
 def kpi_report(spark, root): return kpis(gold(spark, root))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import from_epoch, split_list, title_case
+from stratum.operators.components import connected_components
 from stratum.operators.merge import append_new, check_same_columns
 from stratum.operators.quality import (check_no_nulls, check_relationship, check_unique,
                                        count_failures, not_null_counts, quality_report)
@@ -331,6 +332,42 @@ def ratings_stream(spark: SparkSession, root: str, runs: int = 2) -> DataFrame:
     return read_batches(spark, fact_path, fact_schema).drop("_batch")
 
 
+def stage_links(links: DataFrame) -> DataFrame:
+    return links.select(F.col("movieId").alias("movie_id"), F.col("imdbId").alias("imdb_id"),
+                        F.col("tmdbId").alias("tmdb_id"))
+
+
+def merged_films(movies: DataFrame, links: DataFrame, fact: DataFrame) -> DataFrame:
+    """Movies that are one film, and the film's rating over all its movie ids.
+
+    Movies with a common outside id are one film, as are chains of them. Each is
+    tied to the smallest movie with that id, never to every other one, and
+    ratings are summed per movie before they meet their film.
+    """
+    ids = movies.select(F.col("movieId").alias("movie_id")).distinct()
+    known = materialize(links.join(ids, "movie_id", "left_semi"), "links")
+    ties = []
+    for outside in ("imdb_id", "tmdb_id"):
+        named = known.where(F.col(outside).isNotNull())
+        first = named.groupBy(outside).agg(F.min("movie_id").alias("b"))
+        ties.append(named.join(first, outside).select(F.col("movie_id").alias("a"), "b"))
+    roots = connected_components(ties[0].unionAll(ties[1]))
+    rated = fact.groupBy("movie_id").agg(F.sum("rating").alias("_sum"), F.count("rating").alias("_n"))
+    member = materialize(
+        ids.join(roots.withColumnRenamed("node", "movie_id"), "movie_id", "left").join(rated, "movie_id", "left")
+        .select("movie_id", F.coalesce("root", "movie_id").alias("film_id"), "_sum", "_n"), "film-members")
+    films = member.groupBy("film_id").agg(
+        F.count(F.lit(1)).alias("film_movies"), F.coalesce(F.sum("_n"), F.lit(0)).alias("total_ratings"),
+        (F.sum("_sum") / F.sum("_n")).alias("average_rating"))
+    return member.select("movie_id", "film_id").join(films, "film_id").select(
+        "movie_id", "film_id", "film_movies", "total_ratings", "average_rating")
+
+
+def merged_films_report(spark: SparkSession, root: str) -> DataFrame:
+    links = materialize(stage_links(read_source(configure(spark), root, "links")), "stg_links")
+    return merged_films(_movies(spark, root), links, fact_ratings(stage_ratings(_ratings(spark, root))))
+
+
 TAG_KEY = ("user_id", "movie_id", "tag")
 
 

@@ -10,7 +10,7 @@ replayed batch changes nothing; the sales table is the state's inserts.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +57,35 @@ def restore_before(changes: DataFrame, before: Column) -> DataFrame:
     return change_merge(changes.where(F.col(SEQ) < before))
 
 
+def change_record(changes: DataFrame) -> DataFrame:
+    """Row images of every change, in the order in which the raw table saw them.
+
+    A write to a date that has a row gives a DELETE with the old text and an INSERT
+    with the new one, both with ``is_update``. Deleting an absent date gives
+    nothing. Changes need distinct sequences.
+    """
+    in_order = Window.partitionBy(KEY).orderBy(SEQ)
+    writes = F.col(ACTION) == "INSERT"
+    present = F.coalesce(F.lag(writes).over(in_order), F.lit(False))
+    seen = changes.where(F.col(KEY).isNotNull()).select(
+        KEY, SEQ, "sales_text", writes.alias("_writes"), present.alias("_present"),
+        F.lag("sales_text").over(in_order).alias("_old"))
+    image = lambda action, text: F.struct(F.lit(action).alias("action"), F.col(text).alias("sales_text"))
+    images = F.filter(F.array(F.when(F.col("_present"), image("DELETE", "_old")),
+                              F.when(F.col("_writes"), image("INSERT", "sales_text"))), lambda i: i.isNotNull())
+    return (seen.withColumn("_image", F.explode(images))
+            .select(F.col(f"{SEQ}.ts").alias("changed_at"), F.col(f"{SEQ}.pos").alias("event_id"), "_image.action",
+                    (F.col("_writes") & F.col("_present")).alias("is_update"), KEY, "_image.sales_text"))
+
+
+def restore_from_record(record: DataFrame, before: Column) -> DataFrame:
+    """The raw table just before a change, from the row images of all changes
+    ``before`` it: the last image of a date decides, and a DELETE comes first."""
+    order = F.struct("changed_at", "event_id", F.col("action") == "INSERT")
+    last = record.where(before).groupBy(KEY).agg(F.max_by(F.struct("action", "sales_text"), order).alias("_last"))
+    return last.where("_last.action = 'INSERT'").select(KEY, "_last.sales_text")
+
+
 def delete_rows(table: DataFrame, cond: Column) -> DataFrame:
     return delete_where(table, cond)
 
