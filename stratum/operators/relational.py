@@ -27,25 +27,6 @@ def filter_by_flag(df: DataFrame, flag, column: str = "nights_booked") -> DataFr
     return df.where(F.col(column) > 1) if flag == 1 else df.where(F.col(column) == 1)
 
 
-def conform(df: DataFrame, spec) -> DataFrame:
-    """Insert-time typing: ``spec`` is a list of ``(name, type, nullable, default,
-    max_length)``. Missing columns take the default; a null in a NOT NULL column
-    or text over its length raises."""
-    out = []
-    for name, type_name, nullable, default, max_len in spec:
-        c = F.col(name).cast(type_name) if name in df.columns else F.lit(default).cast(type_name)
-        if default is not None and name in df.columns:
-            c = F.coalesce(c, F.lit(default).cast(type_name))
-        if not nullable:
-            c = F.when(c.isNotNull(), c).otherwise(
-                F.raise_error(F.lit(f"NULL in NOT NULL column {name}")).cast(type_name))
-        if max_len is not None:
-            c = F.when(F.length(c) > max_len, F.raise_error(
-                F.lit(f"value too long for {name}")).cast(type_name)).otherwise(c)
-        out.append(c.alias(name))
-    return df.select(*out)
-
-
 def lookup(df: DataFrame, mapping: DataFrame, left_on: Column, key: str, value: str,
            out: str, default=None) -> DataFrame:
     """Left join to a small code list (broadcast) with a fallback value."""

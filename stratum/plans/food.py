@@ -15,13 +15,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.functions import is_truthy, month_label, parse_timestamp
+from stratum.functions import any_null, is_truthy, month_label, parse_timestamp
 from stratum.operators.governance import mask_columns, tag_columns, tag_report
 from stratum.operators.history import date_spine, scd2_apply
 from stratum.operators.merge import (latest_per_key, table_changes, upsert, upsert_if_changed,
                                      upsert_partial, assign_sequence)
-from stratum.operators.quality import (check_relationship, check_unique, count_failures,
-                                       not_null_counts, quality_report)
+from stratum.operators.quality import check_relationship, check_unique, count_failures, quality_report
 from stratum.operators.relational import orphans, period_delta, revenue_kpis, top_k
 from stratum.plans.food_entities import DIMENSIONS, ENTITIES, Entity, clean_landing, refine
 from stratum.session import configure
@@ -490,18 +489,13 @@ def quality(spark: SparkSession, root: str) -> DataFrame:
     model = FoodModel(spark, root)
     # Each is read by several checks.
     hubs = {name: materialize(model.hub(name), table) for name, table in HUB_NAMES.items()}
+    keyed = [(table, hubs[name], list(ENTITIES[name].keys)) for name, table in HUB_NAMES.items()]
+    keyed.append(("food_order_fact", order_fact(spark, root), ["order_line_id", "order_id"]))
     parts = []
-    for name, table in HUB_NAMES.items():
-        hub = hubs[name]
-        keys = list(ENTITIES[name].keys)
-        parts.append(not_null_counts(hub, table, keys))
-        parts.append(count_failures(check_unique(hub, keys),
-                                    f"unique:{table}.{','.join(keys)}"))
-    fact = order_fact(spark, root)
-    fkeys = ["order_line_id", "order_id"]
-    parts.append(not_null_counts(fact, "food_order_fact", fkeys))
-    parts.append(count_failures(check_unique(fact, fkeys),
-                                f"unique:food_order_fact.{','.join(fkeys)}"))
+    for table, rows, keys in keyed:
+        key = f"{table}.{','.join(keys)}"
+        parts.append(count_failures(rows.where(any_null(keys)), f"not_null:{key}"))
+        parts.append(count_failures(check_unique(rows, keys), f"unique:{key}"))
     rels = [("order_lines", "order_id_fk", "orders", "order_id"),
             ("order_lines", "menu_id_fk", "menu", "menu_id"),
             ("delivery", "order_id_fk", "orders", "order_id"),

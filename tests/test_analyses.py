@@ -6,7 +6,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from stratum.operators.history import SNAP_FROM, SNAP_TO, snapshot
-from stratum.plans import food_analyses, hotel, movies, sales
+from stratum.plans import food_analyses, food_constraints, hotel, movies, sales
 from tests.conftest import rows
 
 
@@ -129,3 +129,10 @@ def test_snapshot_keeps_one_version_per_key_and_time(spark):
     later = spark.createDataFrame([(1, "z", at(2)), (1, "d", at(3))], source.schema)
     twice = snapshot(once.where("id = 1"), later, ["id"], "updated")
     assert rows(twice, ["name", SNAP_FROM, SNAP_TO]) == [("b", at(2), at(3)), ("d", at(3), None)]
+
+
+def test_violations_name_each_broken_limit(spark):
+    hub = spark.createDataFrame([(1, "äöü", 5), (2, "äöüß", None), (3, None, 5)], "id long, name string, price int")
+    checked = food_constraints.with_violations(hub, ["name", "price"], {"name": 3})
+    found = checked.select("id", F.inline("violations"))
+    assert rows(found) == [(2, "name", "too long"), (2, "price", "null"), (3, "name", "null")]
