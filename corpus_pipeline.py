@@ -47,8 +47,9 @@ def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Place every document's tokens in sequences of 4096."""
-    return pack(materialize(token_pieces(docs, 4096).drop("ids"), "pieces"), 4096)
+    """Place every document's tokens in sequences of 4096. Each row holds the token
+    ids of a piece, so a sequence is its rows' ``ids`` in the order of ``offset``."""
+    return pack(materialize(token_pieces(docs, 4096), "pieces"), 4096)
 
 
 STAGES = [
