@@ -149,14 +149,18 @@ def near_duplicates(docs: DataFrame, words: int = SHINGLE_WORDS, distance: int =
     key that is reachable over fingerprints within ``distance`` bits.
 
     Documents with equal fingerprints are compared once. Texts that are null,
-    empty or blank have fingerprint 0 and are linked like any other. Keys are
-    integers; rows with a null key get a component like others but never name
-    one, unless all rows of a component have none: then it is null. Other
-    columns are ignored.
+    empty or blank have fingerprint 0 and are linked like any other. Keys can have
+    any type with an order; rows with a null key link others and get a component
+    like them but never name one, unless all rows of a component have none: then
+    it is null. Other columns are ignored.
     """
     marked = materialize(docs.select(key, simhash(F.col(text), words).alias("fingerprint")), "fingerprints")
-    prints = materialize(marked.groupBy("fingerprint").agg(F.min(key).cast("long").alias("id")), "prints")
-    roots = connected_components(near_links(prints.where("id is not null"), distance))
-    named = prints.join(roots, prints["id"] == roots["node"], "left").select(
-        "fingerprint", F.coalesce("root", "id").alias("component_id"))
+    prints = materialize(marked.groupBy("fingerprint").agg(F.min(key).alias("least")), "prints")
+    links = near_links(prints.select(F.col("fingerprint").alias("id"), "fingerprint"), distance)
+    roots = connected_components(links)
+    tied = prints.join(roots, prints["fingerprint"] == roots["node"], "left").select(
+        "fingerprint", "least", F.coalesce("root", "fingerprint").alias("root"))
+    # Stored, so that the next join can split a component of very many fingerprints.
+    names = materialize(tied.groupBy("root").agg(F.min("least").alias("component_id")), "components")
+    named = tied.join(names, "root").select("fingerprint", "component_id")
     return marked.join(named, "fingerprint").select(key, "fingerprint", "component_id")

@@ -94,6 +94,15 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert near_duplicates(no_docs).count() == 0
 
 
+def test_rows_without_key_link_others(spark, monkeypatch):
+    """Fingerprints 0, 7 and 63 form a chain whose middle has no key."""
+    monkeypatch.setattr("stratum.llm.simhash.simhash", lambda text, words: text.cast("long"))
+    docs = spark.createDataFrame([(5, "0"), (None, "7"), (4, "63"), (None, str(2**40 - 1))],
+                                 "doc_id bigint, text string")
+    found = {r.fingerprint: r.component_id for r in near_duplicates(docs).collect()}
+    assert found == {0: 4, 7: 4, 63: 4, 2**40 - 1: None}
+
+
 def test_split_bands_lose_no_link(spark):
     """Fingerprints that share most bits fill a few band values, which are split."""
     random = np.random.default_rng(3)
