@@ -17,10 +17,18 @@ from stratum.llm.simhash import near_duplicates
 from stratum.sources import materialize, read_source
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents whose ids are not in ``dropped``, which is stored first, so
-    that Spark knows its size when it chooses how to join."""
-    return docs.join(materialize(dropped.select("doc_id"), "dropped"), "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The stored rows, each with a ``_row`` and a ``_key`` of its own. Keys order
+    rows by id, null last, and tell apart those that share one."""
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "rows")
+    return rows.withColumn("_key", F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+
+
+def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The rows whose keys are not in ``dropped``, which is stored first, so that
+    Spark knows its size when it chooses how to join."""
+    numbers = materialize(dropped.select("_key._row"), "dropped")
+    return rows.join(numbers, "_row", "left_anti").drop("_row", "_key")
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -30,14 +38,16 @@ def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of all with the same text. Rows that
-    repeat a kept id stay."""
-    return _without(docs, exact_duplicates(docs).where("doc_id != keep_id"))
+    """Keep one row of all with the same text: the one with the smallest id."""
+    rows = _numbered(docs)
+    return _without(rows, exact_duplicates(rows, key="_key").where("not kept"))
 
 
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs, words=3, distance=3).where("doc_id != component_id"))
+    """Keep one row of each group of near-duplicates: the one with the smallest id."""
+    rows = _numbered(docs)
+    found = near_duplicates(rows, words=3, distance=3, key="_key")
+    return _without(rows, found.where("_key._row != component_id._row"))
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

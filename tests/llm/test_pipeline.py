@@ -3,6 +3,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -23,3 +24,14 @@ def test_sequences_hold_the_tokens_of_all_documents(spark):
         expected = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
         assert sum((tokens for _, tokens in sorted(found[key])), []) == expected
     assert max(map(len, sequences.values())) <= 4096
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.distinct_texts, corpus_pipeline.distinct_fingerprints])
+def test_one_row_of_each_text_stays(spark, stage):
+    """Rows loaded twice, rows without an id, and an id with two texts."""
+    cat, dog, sun = "the cat sat on the mat", "a dog ran over two hills", "every morning brings new light"
+    docs = spark.createDataFrame([(2, cat), (2, cat), (1, dog), (2, dog), (None, dog), (None, sun), (None, sun)],
+                                 "doc_id bigint, text string")
+    kept = stage(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == [(1, dog), (2, cat), (None, sun)]
