@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNKNOWN = "und"
-# Bounds of what is learned from: documents and characters of each per language,
-# and languages.
-SAMPLE_DOCS = 200
-SAMPLE_CHARS = 150
-MOST_LANGUAGES = 200
+# Characters that are learned from: for each language, and for all together.
+SAMPLE_CHARS = 30_000
+ALL_CHARS = 6_000_000
+# Lengths of the excerpts taken from documents. Where they are few, longer ones are taken.
+EXCERPTS = [150 << i for i in range(9)]
 # Texts are parsed in blocks of so many bytes, all blocks side by side.
 BLOCK = 256
 LANES = 4096
@@ -32,26 +32,29 @@ def learn(docs: DataFrame, chosen: Column, text: str = "text", lang: str = "lang
           key: str = "doc_id") -> dict[str, str]:
     """Sample text for each language, from the rows ``chosen``.
 
-    About SAMPLE_DOCS documents per language are drawn by a hash of the key, and
-    SAMPLE_CHARS characters from the middle of each are kept, so what reaches the
-    driver is bounded. The most common languages count, up to MOST_LANGUAGES.
+    Every language gets about SAMPLE_CHARS characters, or an equal part of
+    ALL_CHARS if there are very many languages, so what reaches the driver is
+    bounded. They come from the middle of documents drawn by a hash of the key. A
+    language with few documents gives longer excerpts of all of them.
     """
     known = docs.where(chosen & F.col(lang).isNotNull() & F.col(text).isNotNull())
-    counts = {r[0]: r[1] for r in known.groupBy(lang).count().orderBy(F.desc("count"), lang)
-              .limit(MOST_LANGUAGES).collect()}
-    if not counts:
+    held = known.groupBy(lang).agg(*[F.sum(F.least(F.length(text), F.lit(n))) for n in EXCERPTS]).collect()
+    if not held:
         return {}
+    total = min(SAMPLE_CHARS, ALL_CHARS // len(held))
+    plan = F.element_at(F.create_map(*[F.lit(x) if isinstance(x, str) else F.struct(
+        F.lit(min(1.0, total / max(1, x[0]))).alias("share"),
+        F.lit(int(np.ceil(np.interp(total, x, EXCERPTS)))).alias("chars"))
+        for language, *sums in held for x in (language, sums)]), F.col(lang))
     draw = F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) / float(1 << 30)
-    share = F.element_at(F.create_map(*[F.lit(x) for k, n in counts.items()
-                                        for x in (k, min(1.0, SAMPLE_DOCS / n))]), F.col(lang))
-    middle = F.greatest(F.lit(1), F.floor((F.length(text) - SAMPLE_CHARS) / 2)).cast("int")
-    drawn = (known.where(draw < share)
-             .select(lang, letters_only(F.substring(F.col(text), middle, F.lit(SAMPLE_CHARS))))
+    middle = F.greatest(F.lit(1), F.floor((F.length(text) - plan["chars"]) / 2)).cast("int")
+    drawn = (known.where(draw < plan["share"])
+             .select(lang, letters_only(F.substring(F.col(text), middle, plan["chars"])))
              .collect())
     texts: dict[str, list[str]] = {}
     for language, excerpt in drawn:
         texts.setdefault(language, []).append(excerpt)
-    return {k: "\n".join(sorted(v)[:2 * SAMPLE_DOCS]) for k, v in sorted(texts.items())}
+    return {k: "\n".join(sorted(v))[:2 * total] for k, v in sorted(texts.items())}
 
 
 def suffix_automaton(text: bytes) -> list[dict[int, int]]:
@@ -100,6 +103,8 @@ class CrossParser:
         self.column[used] = np.arange(1, len(used) + 1)
         self.width = len(used) + 1
         self.tables = [self._table(suffix_automaton(b)) for b in bodies]
+        # What it takes to name a phrase: its place in the sample, or a byte by itself.
+        self.cost = np.log2([len(b) + 256 for b in bodies])
 
     def _table(self, steps: list[dict[int, int]]) -> np.ndarray:
         # The last row stands for no phrase: where a text begins, and after an unknown byte.
@@ -154,11 +159,11 @@ def _predict(parser: CrossParser, texts: pa.Array) -> pa.Array:
     bodies = [(x or "").encode() for x in texts.to_pylist()]
     best, score = np.full(len(bodies), len(names) - 1), np.zeros(len(bodies))
     if len(names) > 1:
-        phrases = parser.phrases(bodies)
+        costs = parser.phrases(bodies) * parser.cost
         full = np.array([len(b) > 0 for b in bodies], bool)
-        best = np.where(full, phrases.argmin(1), best)
-        rival = np.partition(phrases, 1, axis=1)[:, 1] if len(names) > 2 else np.inf
-        score = np.where(full, 1 - phrases.min(1) / np.maximum(rival, 1), 0.0)
+        best = np.where(full, costs.argmin(1), best)
+        rival = np.partition(costs, 1, axis=1)[:, 1] if len(names) > 2 else np.inf
+        score = np.where(full, 1 - costs.min(1) / np.maximum(rival, 1), 0.0)
     return pa.StructArray.from_arrays([pa.array(names[best], pa.string()), pa.array(score, pa.float64())],
                                       ["lang_pred", "score"])
 
@@ -167,10 +172,12 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], text: str = "te
     """Add ``lang_pred`` and ``score`` to each row, from its whole text alone.
 
     ``samples`` holds text for each language, see :func:`learn`. The language
-    whose sample cuts the text into the fewest phrases per byte wins; ties go to
-    the first name. ``score`` is 1 minus the winner's phrases over the runner-up's
-    (1 if there is none). Texts that are null or have no letters get ``und`` and
-    score 0, as do all texts without samples.
+    whose sample describes the text in the fewest bits wins: the number of phrases
+    into which it cuts the text, times the bits that name a place in the sample. So
+    small samples, which give short phrases, compete with large ones. Ties go to
+    the first name. ``score`` is 1 minus the winner's bits over the runner-up's (1
+    if there is none). Texts that are null or have no letters get ``und`` and score
+    0, as do all texts without samples.
 
     All columns are kept; existing ones named ``lang_pred`` or ``score`` are replaced.
     """

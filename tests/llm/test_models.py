@@ -53,6 +53,15 @@ def test_languages_of_held_out_documents(documents):
     assert all(0 <= r.score <= 1 for r in rows)
 
 
+def test_rare_language_of_held_out_documents(documents):
+    """Three labelled documents of a language are enough beside a hundred of each other."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    rare = documents.where(~held_out & (F.col("lang") == "en") & (F.length("text") > 600)).orderBy("doc_id").limit(3)
+    samples = learn(documents.where("lang != 'en'").unionByName(rare), ~held_out)
+    rows = identify_languages(documents, samples).where(held_out & (F.col("lang") == "en")).collect()
+    assert np.mean([r.lang_pred == "en" for r in rows]) > 0.96
+
+
 def test_languages_of_odd_rows(odd_docs, no_docs):
     samples = {"en": "the cat sat on the mat one word", "de": "der hund liegt auf der matte"}
     rows = {r.doc_id: r for r in identify_languages(odd_docs, samples).collect()}
