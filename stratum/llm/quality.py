@@ -7,9 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# What is learned from: about so many labelled documents, and characters of each.
+# What is learned from: the whole texts of about so many labelled documents.
 SAMPLE_DOCS = 4000
-SAMPLE_CHARS = 3000
 # Rows and width of the embedding table, and lengths of character n-grams in bytes.
 BUCKETS = 1 << 17
 DIM = 8
@@ -71,7 +70,7 @@ def train(texts: list[bytes], labels: np.ndarray, epochs: int = EPOCHS, rate: fl
     for text in texts:
         buckets, counts = np.unique(np.concatenate([b for _, b in features(PAD + text + PAD)]),
                                     return_counts=True)
-        docs.append((buckets, (counts / counts.sum()).astype(np.float32)))
+        docs.append((buckets.astype(np.int32), (counts / counts.sum()).astype(np.float32)))
     steps = epochs * len(docs)
     order = np.concatenate([random.permutation(len(docs)) for _ in range(epochs)])
     for step, i in enumerate(order):
@@ -104,13 +103,13 @@ def score_texts(texts: list[bytes], weights: np.ndarray, bias: float) -> np.ndar
 def learn(docs: DataFrame, labels: DataFrame, chosen: Column, label: str = "quality",
           key: str = "doc_id", text: str = "text") -> tuple[np.ndarray, float]:
     """Train on the rows ``chosen`` by a condition on the key, of which a hash of
-    the key draws about SAMPLE_DOCS; the first SAMPLE_CHARS characters of each
-    are learned from. Rows without a label or text are left out."""
+    the key draws about SAMPLE_DOCS; their whole texts are learned from. Rows
+    without a label or text are left out."""
     marked = labels.where(chosen & F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, label)
     share = SAMPLE_DOCS / max(1, marked.count())
     drawn = lambda rows: rows.where(F.pmod(F.xxhash64(F.lit("train"), key), F.lit(1 << 30))
                                     < int(min(1.0, share) * (1 << 30)))
-    rows = (drawn(docs.select(key, F.substring(text, 1, SAMPLE_CHARS).alias("_text")))
+    rows = (drawn(docs.select(key, F.col(text).alias("_text")))
             .join(drawn(marked), key).where("_text is not null")
             .select(key, "_text", label).limit(2 * SAMPLE_DOCS).collect())
     rows.sort()

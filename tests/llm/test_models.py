@@ -80,6 +80,16 @@ def test_quality_of_held_out_documents(spark):
     assert np.mean([r.predicted == r.quality for r in rows]) > 0.97
 
 
+def test_quality_learns_from_whole_texts(spark):
+    """Made-up texts that differ only after many equal words."""
+    start = "plain words that say nothing " * 200
+    docs = spark.createDataFrame([(i, start + ("buy cheap pills now " if i % 2 else "the river runs to the sea ") * 40)
+                                  for i in range(60)], "doc_id bigint, text string")
+    labels = docs.select("doc_id", (1 - F.col("doc_id") % 2).cast("int").alias("quality"))
+    rows = score_quality(docs, learn_quality(docs, labels, F.lit(True)), threshold=0.5).collect()
+    assert all(r.predicted == 1 - r.doc_id % 2 for r in rows)
+
+
 def test_quality_of_odd_rows(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(1, 1), (2, 1), (11, 0), (3, 0), (None, 1), (6, None)], "doc_id bigint, quality int")
     model = learn_quality(odd_docs, labels, F.lit(True))
