@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stratum.llm.exact_dedup import exact_duplicates
 from stratum.llm.language_id import identify_languages
 from stratum.llm.language_id import learn as learn_languages
+from stratum.llm.line_dedup import drop_repeated_lines
 from stratum.llm.mixing import copies_taken, mix_thresholds
 from stratum.llm.packing import pack, token_pieces
 from stratum.llm.personal_data import KINDS, find_personal_data
@@ -92,3 +93,9 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", *[count(kind).alias(f"n_{kind}") for kind in KINDS],
                         F.sha2(places(F.col("base")), 256).alias("base_sha256"),
                         places(F.col("spans")).alias("spans"))
+
+
+def document_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that it shares with two others or more."""
+    return drop_repeated_lines(read_source(spark, root, "documents")).select(
+        "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
