@@ -16,6 +16,7 @@ from stratum.llm.quality import learn as learn_quality
 from stratum.llm.quality import score_quality
 from stratum.llm.sharding import assign_shards
 from stratum.llm.simhash import near_duplicates
+from stratum.llm.source_divergence import source_divergence
 from stratum.llm.token_counts import token_counts
 from stratum.llm.vector_search import nearest_neighbours
 from stratum.sources import materialize, read_source
@@ -99,3 +100,8 @@ def document_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that it shares with two others or more."""
     return drop_repeated_lines(read_source(spark, root, "documents")).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def document_sources(spark: SparkSession, root: str) -> DataFrame:
+    """How the sources of each language differ in their use of frequent terms."""
+    return source_divergence(read_source(spark, root, "documents"))
