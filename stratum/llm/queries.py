@@ -18,6 +18,7 @@ from stratum.llm.sharding import assign_shards
 from stratum.llm.simhash import near_duplicates
 from stratum.llm.source_divergence import source_divergence
 from stratum.llm.token_counts import token_counts
+from stratum.llm.vector_codes import compress_vectors
 from stratum.llm.vector_search import nearest_neighbours
 from stratum.sources import materialize, read_source
 
@@ -105,3 +106,11 @@ def document_lines(spark: SparkSession, root: str) -> DataFrame:
 def document_sources(spark: SparkSession, root: str) -> DataFrame:
     """How the sources of each language differ in their use of frequent terms."""
     return source_divergence(read_source(spark, root, "documents"))
+
+
+def embedding_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's code, with the error it brings about, alone and over all vectors of its label."""
+    coded = materialize(compress_vectors(read_source(spark, root, "embeddings"), keep=["label"]), "vector-codes")
+    labels = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    return coded.join(labels, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256")
