@@ -2,63 +2,78 @@
 
 from __future__ import annotations
 
-import re
-from collections import Counter, defaultdict
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stratum.sources import materialize
 
-TERM = re.compile(rb"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
+# Bytes of terms, with A-Z in lower case; all others separate terms.
+LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256)).lower()
 # Bytes of the shortest prefixes that are counted; each level doubles the length.
 FIRST_PREFIX = 4
-# Term counts that a task sums up in memory before it hands them on.
-HELD_COUNTS = 200_000
+# Bytes of text whose terms are held in memory at once, unless one text is longer.
+TEXT_BYTES = 1 << 24
 # Sources and terms that are compared in one task.
 TILE_SOURCES = 64
-BLOCK_TERMS = 8192
+BLOCK_TERMS = 2048
 SHARES = 1_000_000_000
 COUNTS = pa.schema([("lang", pa.string()), ("source", pa.string()), ("term", pa.binary()),
                     ("opens", pa.int32()), ("docs", pa.int64()), ("n", pa.int64())])
 PARTIAL = pa.schema([("lang", pa.string()), ("a", pa.int32()), ("b", pa.int32()), ("value", pa.int64())])
 
 
-def _count(batches, most: int):
-    """Sum up terms of (lang, source, text) rows, about ``most`` at a time."""
-    held, size = defaultdict(dict), 0
-    for batch in batches:
-        texts = batch.column(2).cast(pa.binary())
-        for lang, source, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), texts):
-            counts = held[lang, source]
-            size -= len(counts)
-            found, last = Counter(TERM.findall(text.as_py().lower())), b""
-            for term in sorted(found):
-                opens = 0
-                while last[:FIRST_PREFIX << opens] == term[:FIRST_PREFIX << opens]:
-                    opens += 1
-                entry = counts.setdefault((term, opens), [0, 0])
-                entry[0] += 1
-                entry[1] += found[term]
-                last = term
-            size += len(counts)
-            if size > most:
-                yield from _batches(held)
-                held, size = defaultdict(dict), 0
-    yield from _batches(held)
-
-
-def _batches(held):
-    for (lang, source), counts in held.items():
-        if counts:
-            terms, opens = zip(*counts)
-            docs, n = zip(*counts.values())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x, f.type) for x, f in zip(([lang] * len(n), [source] * len(n), terms, opens, docs, n),
-                                                     COUNTS)], schema=COUNTS)
+def _slices(batch: pa.RecordBatch, most: int):
+    """The batch in runs of rows with about ``most`` bytes of text each."""
+    part = np.cumsum(pc.binary_length(batch.column(2)).to_numpy(zero_copy_only=False)) // most
+    edges = np.flatnonzero(np.diff(part, prepend=-1, append=-1))
+    return [batch.slice(i, j - i) for i, j in zip(edges, edges[1:])]
+
+
+def _runs(keys: np.ndarray) -> np.ndarray:
+    """Where each run of equal keys starts."""
+    return np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+
+
+def _count(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+    """Sum up the terms of (lang, source, text) rows."""
+    texts = batch.column(2)
+    edges = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+    letters = texts.buffers()[2][edges[0]:edges[-1]].to_pybytes().translate(LETTERS)
+    words = pc.split_pattern(pa.Array.from_buffers(pa.binary(), len(texts), [
+        None, pa.py_buffer(edges - edges[0]), pa.py_buffer(letters)]), b" ")
+    coded = words.flatten().dictionary_encode()
+    order = pc.array_sort_indices(coded.dictionary).to_numpy()
+    terms, rank = coded.dictionary.take(order), np.argsort(order)
+    keys = np.sort(pc.list_parent_indices(words).to_numpy() * len(terms) + rank[coded.indices.to_numpy()])
+    starts = _runs(keys)
+    n = np.diff(starts, append=len(keys))
+    doc, term = np.divmod(keys[starts], len(terms))
+    if not terms[0].as_py():
+        n, doc, term = n[term > 0], doc[term > 0], term[term > 0]
+    if not len(n):
+        return None
+    opens, same, length = np.zeros(len(n), np.int64), np.diff(doc, prepend=-1) == 0, FIRST_PREFIX
+    while same.any():
+        prefix = pc.binary_slice(terms, 0, length)
+        change = pc.not_equal(prefix[1:], prefix[:-1]).to_numpy(zero_copy_only=False)
+        same &= np.diff(np.concatenate([[0], np.cumsum(change)])[term], prepend=-1) == 0
+        opens[same] += 1
+        length *= 2
+    lang, source = (batch.column(i).dictionary_encode() for i in (0, 1))
+    group = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+    keys = (group[doc] * len(terms) + term) * 64 + opens
+    order = np.argsort(keys, kind="stable")
+    starts = _runs(keys[order])
+    first = order[starts]
+    return pa.RecordBatch.from_arrays(
+        [batch.column(0).take(doc[first]), batch.column(1).take(doc[first]), terms.take(term[first]),
+         pa.array(opens[first], pa.int32()), pa.array(np.diff(starts, append=len(n))),
+         pa.array(np.add.reduceat(n[order], starts))], schema=COUNTS)
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
@@ -68,10 +83,19 @@ def term_counts(docs: DataFrame) -> DataFrame:
     lower case. With a document's terms in order, ``opens`` is the first level on
     which a term's prefix differs from that of the term before. So documents that
     hold a prefix of level k are the sum of ``docs`` over ``opens`` <= k.
+
+    Documents are range-sorted by language and source first, so that few partial
+    counts are left of each source, and large sources still fill many tasks.
     """
-    most = HELD_COUNTS
-    return materialize(docs.mapInArrow(
-        lambda batches: _count(batches, most), "lang string, source string, term binary, opens int, docs bigint, n bigint"), "term-counts")
+    most = TEXT_BYTES
+
+    def count(batches):
+        for batch in batches:
+            if batch.num_rows:
+                yield from filter(None, map(_count, _slices(batch, most)))
+    near = docs.repartitionByRange("lang", "source", F.xxhash64("text"))
+    return materialize(near.withColumn("text", F.col("text").cast("binary")).mapInArrow(
+        count, "lang string, source string, term binary, opens int, docs bigint, n bigint"), "term-counts")
 
 
 def frequent_terms(counts: DataFrame, min_docs: int) -> DataFrame:

@@ -51,7 +51,7 @@ def test_divergence(spark, small, monkeypatch):
     if small:
         monkeypatch.setattr(sd, "TILE_SOURCES", 2)
         monkeypatch.setattr(sd, "BLOCK_TERMS", 5)
-        monkeypatch.setattr(sd, "HELD_COUNTS", 20)
+        monkeypatch.setattr(sd, "TEXT_BYTES", 200)
     random = np.random.default_rng(4)
     stems = ["a", "abcd", "abcde", "abcdefgh", "abcdefghi", "Éa", "éa", "漢字漢字", "漢字", "x" * 40, "X" * 41, "of"]
     words = [s + e for s in stems for e in ("", "s", "B", "2c", "-z")]
