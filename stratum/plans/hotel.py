@@ -42,15 +42,11 @@ def bronze_table(spark: SparkSession, root: str) -> DataFrame:
 def load_bronze(spark: SparkSession, csv_path: str) -> tuple[DataFrame, DataFrame]:
     """Load the booking CSV, skipping malformed records into a reject table.
 
-    Returns the written bronze and reject tables. The parsed frame is
-    written once, so both splits see the same parse.
+    Returns the written bronze and reject tables; together they hold all records
+    of the file.
     """
-    parsed, good, bad = load_permissive(configure(spark), csv_path, COLUMNS, HOTEL_NULLS)
-    parsed = materialize(parsed, "hotel_parsed")
-    bronze = materialize(parsed.where(good).select(*COLUMNS), "hotel_bronze")
-    rejects = materialize(parsed.where(bad).select(F.col("_corrupt_record").alias("raw_record")),
-                          "hotel_rejects")
-    return bronze, rejects
+    rows, rejects = load_permissive(configure(spark), csv_path, COLUMNS, HOTEL_NULLS)
+    return materialize(rows, "hotel_bronze"), materialize(rejects, "hotel_rejects")
 
 
 def _amount(c: str):

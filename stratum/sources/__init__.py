@@ -1,13 +1,14 @@
 """Sources and sinks: staged CSV files, stage listings, seeds and Parquet tables."""
 
-from stratum.sources.files import (CORRUPT, inline_table, list_files, load_landing,
+from stratum.sources.files import (inline_table, list_files, load_landing,
                                    load_permissive, load_seed, read_csv, relative_path,
                                    text_schema, with_file_lineage)
+from stratum.sources.records import read_records
 from stratum.sources.tables import (append_rows, as_view, materialize, read_source,
                                     write_table)
 
 __all__ = [
-    "CORRUPT", "append_rows", "as_view", "inline_table", "list_files", "load_landing",
-    "load_permissive", "load_seed", "materialize", "read_csv", "read_source",
+    "append_rows", "as_view", "inline_table", "list_files", "load_landing",
+    "load_permissive", "load_seed", "materialize", "read_csv", "read_records", "read_source",
     "relative_path", "text_schema", "with_file_lineage", "write_table",
 ]
