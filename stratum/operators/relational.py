@@ -102,12 +102,27 @@ def revenue_kpis(fact: DataFrame, grain, amount: str = "line_subtotal",
     """Five revenue measures per ``grain``: total revenue, distinct orders,
     revenue per order and per line (rounded half up to 2 places, null for a
     zero divisor) and the largest line."""
-    agg = fact.groupBy(*grain).agg(
+    return _measures(revenue_parts(fact, grain, amount, order_id), grain)
+
+
+def revenue_parts(fact: DataFrame, grain, amount: str = "line_subtotal", order_id: str = "order_id") -> DataFrame:
+    """What the revenue measures of a ``grain`` are made of."""
+    return fact.groupBy(*grain).agg(
         F.sum(amount).alias("total_revenue"),
         F.count_distinct(order_id).alias("total_orders"),
         F.count(F.lit(1)).alias("_lines"),
         F.max(amount).alias("max_order_value"),
     )
+
+
+def roll_up_revenue(parts: DataFrame, grain) -> DataFrame:
+    """The revenue measures of a coarser ``grain`` from stored parts. No order may
+    have lines in two of the parts."""
+    sums = [F.sum(c).alias(c) for c in ("total_revenue", "total_orders", "_lines")]
+    return _measures(parts.groupBy(*grain).agg(*sums, F.max("max_order_value").alias("max_order_value")), grain)
+
+
+def _measures(agg: DataFrame, grain) -> DataFrame:
     money = "decimal(38,2)"
     return agg.select(
         *grain,

@@ -12,7 +12,7 @@ from __future__ import annotations
 import datetime as dt
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.functions import any_null, is_truthy, month_label, parse_timestamp
@@ -315,6 +315,12 @@ def _month(c="order_date"):
     return F.month(c).cast("int").alias("month")
 
 
+def date_grain(*parts: str) -> list[Column]:
+    """Year, month and day of the order date, as named."""
+    read = {"year": F.year, "month": F.month, "day": F.dayofmonth}
+    return [read[part]("order_date").cast("int").alias(part) for part in parts]
+
+
 def yearly(fact: DataFrame) -> DataFrame:
     return revenue_kpis(delivered(fact).withColumn("year", _year()), ["year"])
 

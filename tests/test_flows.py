@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stratum.operators.merge import apply_changes
 from stratum.operators.merge import table_changes
-from stratum.plans import food, food_landing
+from stratum.plans import food, food_landing, food_refresh
 from stratum.plans.food_entities import ENTITIES
 from stratum.plans.food_refresh import FoodRefresh
 from stratum.session import work_path
@@ -36,6 +36,34 @@ def test_incremental_refresh_equals_batch(spark, data_root):
         assert rows(cur, cols) == rows(food.hub_table(spark, root, name), cols)
 
 
+def test_refresh_writes_only_what_changed(spark, data_root, tmp_path):
+    """A made-up late correction of one order line touches one month of the fact."""
+    source, root = os.path.join(data_root, "sf0.001"), str(tmp_path / "landing")
+    for e in ENTITIES.values():
+        spark.read.parquet(f"{source}/{e.table}.parquet").write.parquet(f"{root}/{e.table}.parquet")
+    job = FoodRefresh(spark, root, str(tmp_path / "state"))
+    assert job.run()
+    before, first = job.committed()[1], job.restatements().collect()
+    line = food.delivered(job.table("fact")).orderBy("order_line_id").first()
+    landed = spark.read.parquet(f"{source}/food_order_lines.parquet")
+    landed.where(F.trim("orderitemid").cast("long") == line.order_line_id).limit(1).withColumns({
+        "subtotal": F.lit("9999.00"), "modifieddate": F.lit("2030-01-01 00:00:00"),
+        "_src_file_ts": F.lit("2030-01-01 00:00:00").cast("timestamp_ntz")}).write.mode("append").parquet(
+        f"{root}/food_order_lines.parquet")
+    assert job.run() and not job.run()
+    after = job.committed()[1]
+    month = f"{line.order_date:%Y-%m}"
+    assert {t for t in after if after[t] != before.get(t)} == {
+        "hub_order_lines", "kpi_parts", f"fact/order_month={month}"}
+    assert rows(food_refresh.monthly(job.table("kpi_parts"))) == rows(food.monthly_kpis(spark, root))
+    assert rows(food_refresh.daily(job.table("kpi_parts"))) == rows(food.daily_kpis(spark, root))
+    (change,) = [r for r in job.restatements().collect() if r not in first]
+    (reported,) = [r for r in first if (r.year, r.month) == (change.year, change.month)]
+    assert f"{change.year}-{change.month:02}" == month and change.old_revenue == reported.new_revenue
+    assert change.new_revenue - change.old_revenue == 9999 - line.line_subtotal
+    assert change.new_orders == change.old_orders == reported.new_orders
+
+
 def test_orders_stream_equals_batch_hub(spark, sf01):
     streamed = food_landing.orders_stream_merge(spark, sf01)
     assert rows(streamed) == rows(food.order_header(spark, sf01))
