@@ -28,13 +28,14 @@ def _bucket(values: np.ndarray) -> np.ndarray:
     return ((values * FACTOR) >> SHIFT).astype(np.int64)
 
 
-def features(text: bytes) -> list[tuple[np.ndarray, np.ndarray]]:
+def features(text: bytes, begins=()) -> list[tuple[np.ndarray, np.ndarray]]:
     """Places and buckets of a text's features, ordered by place: one pair of
     arrays for each length of character n-gram and one for words.
 
     ``text`` begins and ends with 8 spaces. Upper and lower case differ. A word
     is known by its length and its first and last 8 bytes. A word that equals the
-    one before it has bucket 0, shared by all repeats.
+    one before it has bucket 0, shared by all repeats. If ``text`` joins several
+    texts that begin at ``begins``, words are not compared across their borders.
     """
     data = np.frombuffer(text, np.uint8)
     eight = np.ndarray((len(text) - 7,), "<u8", text, strides=(1,))
@@ -46,7 +47,8 @@ def features(text: bytes) -> list[tuple[np.ndarray, np.ndarray]]:
     words = ((eight[starts] & MASKS[np.minimum(length, 8)]) * FACTOR
              ^ (eight[ends - 8] >> np.uint64(3)) * (length > 8)) + length.astype(np.uint64)
     buckets = _bucket(words)
-    buckets[1:][words[1:] == words[:-1]] = 0
+    repeats = np.flatnonzero(words[1:] == words[:-1]) + 1
+    buckets[np.setdiff1d(repeats, np.searchsorted(starts, begins))] = 0
     return [*found, (starts, buckets)]
 
 
@@ -92,7 +94,7 @@ def score_texts(texts: list[bytes], weights: np.ndarray, bias: float) -> np.ndar
     lengths = np.array([len(t) for t in texts], np.int64) + len(PAD)
     begins = np.concatenate([[0], np.cumsum(lengths)])
     total, count = np.zeros(len(texts)), np.zeros(len(texts))
-    for places, buckets in features(PAD + PAD.join(texts) + PAD):
+    for places, buckets in features(PAD + PAD.join(texts) + PAD, begins):
         sums = np.concatenate([[0.0], np.cumsum(weights[buckets], dtype=np.float64)])
         edge = np.searchsorted(places, begins)
         total += np.diff(sums[edge])
@@ -104,14 +106,15 @@ def learn(docs: DataFrame, labels: DataFrame, chosen: Column, label: str = "qual
           key: str = "doc_id", text: str = "text") -> tuple[np.ndarray, float]:
     """Train on the rows ``chosen`` by a condition on the key, of which a hash of
     the key draws about SAMPLE_DOCS; their whole texts are learned from. Rows
-    without a label or text are left out."""
+    without a label or text are left out. If keys are repeated so often that twice
+    as many rows are drawn, a hash of key and text chooses among them."""
     marked = labels.where(chosen & F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(key, label)
     share = SAMPLE_DOCS / max(1, marked.count())
     drawn = lambda rows: rows.where(F.pmod(F.xxhash64(F.lit("train"), key), F.lit(1 << 30))
                                     < int(min(1.0, share) * (1 << 30)))
     rows = (drawn(docs.select(key, F.col(text).alias("_text")))
             .join(drawn(marked), key).where("_text is not null")
-            .select(key, "_text", label).limit(2 * SAMPLE_DOCS).collect())
+            .select(key, "_text", label).orderBy(F.xxhash64(key, "_text"), label).limit(2 * SAMPLE_DOCS).collect())
     rows.sort()
     return train([r[1].encode() for r in rows], np.array([r[2] for r in rows], np.int64))
 

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stratum.llm import language_id, quality, vector_search
 from stratum.llm.language_id import CrossParser, identify_languages, learn, suffix_automaton
 from stratum.llm.quality import learn as learn_quality
 from stratum.llm.quality import score_quality
@@ -128,3 +129,25 @@ def test_neighbours_of_odd_vectors(spark):
     assert [tuple(r) for r in found if r.query_id == 0] == [(0, 1, 1, 2.0), (0, 2, 2, 2.0), (0, 3, 10, -1.0)]
     assert {r.query_id for r in found} == {0, 10}
     assert nearest_neighbours(table.limit(0), lambda key: key == 0).count() == 0
+
+
+def test_scores_do_not_depend_on_neighbours():
+    """A text that begins with the last word of the one before it."""
+    weights = np.random.default_rng(9).normal(0, 1, quality.BUCKETS).astype(np.float32)
+    texts = [b"one word", b"word for word", b"", b"word word", b" word"]
+    together = quality.score_texts(texts, weights, 0.1)
+    assert together == pytest.approx([quality.score_texts([t], weights, 0.1)[0] for t in texts], rel=1e-9)
+
+
+def test_symbols_with_marks_have_no_language(spark):
+    docs = spark.createDataFrame([("❤️ 5",), ("ja",)], "text string")
+    found = language_id.identify_languages(docs, {"de": "ja nein", "en": "yes no"}).collect()
+    assert [r.lang_pred for r in found] == ["und", "de"]
+
+
+def test_repeated_and_shorter_vectors_find_their_neighbours(spark):
+    rows = [(i, [float(i), 1.0]) for i in range(1, 30)] * 2 + [(i, [float(i)]) for i in range(100, 103)]
+    vectors = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    found = vector_search.nearest_neighbours(vectors, lambda key: key % 20 == 0, k=5).collect()
+    nearest = lambda q: [r.vec_id for r in sorted(found, key=lambda r: r["rank"]) if r.query_id == q]
+    assert nearest(20) == [29, 28, 27, 26, 25] and nearest(100) == [102, 101] and len(found) == 7
