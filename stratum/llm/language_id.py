@@ -24,8 +24,9 @@ PHRASE_BEGINS = np.int32(1 << 30)
 
 
 def letters_only(text: Column) -> Column:
-    """Lower-case text with one space for each run of anything but letters."""
-    return F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))
+    """Lower-case text with one space for each run of anything but letters and the
+    marks on them; empty without letters, as some symbols hold marks alone."""
+    return F.when(text.rlike(r"\p{L}"), F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{M}]+", " "))).otherwise("")
 
 
 def learn(docs: DataFrame, chosen: Column, text: str = "text", lang: str = "lang",
@@ -187,8 +188,11 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], text: str = "te
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
         parser = _parser(shared.value)
-        return pa.concat_arrays([_predict(parser, texts.slice(at, AT_ONCE))
-                                 for at in range(0, max(len(texts), 1), AT_ONCE)])
+        found = pa.concat_arrays([_predict(parser, texts.slice(at, AT_ONCE))
+                                  for at in range(0, max(len(texts), 1), AT_ONCE)])
+        # Idle workers stay, so what they no longer need goes back to the system.
+        pa.default_memory_pool().release_unused()
+        return found
 
     return (kept.withColumn("_guess", predict(letters_only(F.col(text))))
             .select(*kept.columns, "_guess.lang_pred", "_guess.score"))
