@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -16,7 +18,7 @@ AT_ONCE = 128
 RERANK_ROWS = 2048
 SEED = 7
 # Width of the error bound in standard deviations of the estimate.
-BOUND = 2.0
+BOUND = 3.0
 EMPTY = pa.table({"query_id": pa.array([], pa.int64()), "id": pa.array([], pa.int64()),
                   "score": pa.array([], pa.float64())})
 
@@ -86,14 +88,13 @@ def search_block(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
 
 
 def usable_vectors(vectors: DataFrame, key: str, vector: str) -> DataFrame:
-    """Rows (id, vector of doubles) without null, zero or non-finite vectors, of
-    the most common length only."""
+    """Rows (id, vector of doubles) without null, zero or non-finite vectors. Of
+    several with one id the smallest vector counts."""
     values = F.col(vector).cast("array<double>")
     sound = F.forall(values, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     rows = vectors.select(F.col(key).cast("long").alias("id"), values.alias("vector")).where(
         sound & F.exists("vector", lambda x: x != 0) & F.col("id").isNotNull())
-    top = rows.groupBy(F.size("vector").alias("dim")).count().orderBy(F.desc("count"), "dim").first()
-    return rows.where(F.size("vector") == (top["dim"] if top else 0))
+    return rows.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
 def code_vectors(rows: DataFrame, seed: int = SEED) -> DataFrame:
@@ -129,11 +130,19 @@ def nearest_neighbours(vectors: DataFrame, queries, k: int = 20, key: str = "vec
 
     Returns ``query_id``, ``rank`` (from 1; ties go to the smaller id), the
     neighbour's id under ``key`` and ``score``, the exact inner product. Null,
-    zero and non-finite vectors, null ids and vectors of an uncommon length take
-    no part; a query with fewer candidates than ``k`` gets them all. Ids are
-    integers; rows that repeat a query's id are not its neighbours.
+    zero and non-finite vectors and null ids take no part; a query with fewer
+    candidates than ``k`` gets them all. Vectors of each length are searched among
+    their own. Ids are integers; repeated ones count once, see :func:`usable_vectors`.
     """
-    coded = materialize(code_vectors(usable_vectors(vectors, key, vector), seed), "codes")
+    rows = materialize(usable_vectors(vectors, key, vector), "vectors")
+    sizes = [r[0] for r in rows.select(F.size("vector")).distinct().collect()] or [0]
+    return reduce(DataFrame.unionAll, [_nearest(rows.where(F.size("vector") == size), queries, k, key, seed, bound)
+                                       for size in sorted(sizes)])
+
+
+def _nearest(rows: DataFrame, queries, k: int, key: str, seed: int, bound: float) -> DataFrame:
+    """The search among vectors of one length."""
+    coded = materialize(code_vectors(rows, seed), "codes")
     asked = coded.where(queries(F.col("id"))).select("id", "vector")
     n, n_asked = coded.count(), asked.count()
     parts, blocks = max(1, -(-n // PART_ROWS)), max(1, -(-n_asked // BLOCK_ROWS))
