@@ -14,12 +14,14 @@ from stratum.streaming.ingest import AVAILABLE_NOW, read_batches, write_batch
 
 BLANKS = r"[\x20\x09-\x0D]+"
 # State on disk. There is a store per partition, so each has small buffers and
-# reserves no space ahead of need.
+# reserves no space ahead of need, and all stores of an executor share their memory.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
 }
 
 
