@@ -1,13 +1,16 @@
 """Source mixes and shards."""
 
+import math
 import re
+import struct
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 
 from stratum.llm.mixing import copies_taken, mix_thresholds
-from stratum.llm.sharding import assign_shards, shard_tree
+from stratum.llm.sharding import assign_shards, shard_tree, weight
 
 from .conftest import TEXTS
 
@@ -60,16 +63,45 @@ def test_shards(documents):
     assert 5 < sum(r.grown_shard == 40 for r in rows) < 60
 
 
+def descend(key, tree):
+    """The path of regions, racks and shards that a key takes, one draw after the other."""
+    path = []
+    for level in ("region", "rack", "shard"):
+        draws = []
+        for name, node in tree.items():
+            if (total := weight(node)) > 0:
+                h = xxhash.xxh64_intdigest(struct.pack("<q", key), 42)
+                h = xxhash.xxh64_intdigest(struct.pack("<i", name), xxhash.xxh64_intdigest(level.encode(), h))
+                draws.append((-math.log(((h >> 11) + 0.5) / 2 ** 53) / total, name))
+        path.append(min(draws)[1])
+        tree = tree[path[-1]]
+    return path
+
+
 def test_weights_move_only_what_they_must(documents):
-    """A heavier shard only gains, and a shard of weight 0 loses everything."""
+    """Every key follows its own draws. A heavier shard only draws keys into its own
+    region and rack, one of weight 0 loses all, and other subtrees stay as they are."""
     heavier, empty = shard_tree(12), shard_tree(12)
     heavier[0][1][5] = 3.0
     empty[1][2][9] = 0.0
-    for changed, shard, gains in ((heavier, 5, True), (empty, 9, False)):
-        rows = assign_shards(documents, 12, grown=changed).collect()
-        moved = [r for r in rows if r.shard != r.grown_shard]
-        assert moved and all((r.grown_shard if gains else r.shard) == shard for r in moved)
-    assert all(r.grown_shard != 9 for r in rows)
+    for changed, path, gains in ((heavier, [0, 1, 5], True), (empty, [1, 2, 9], False)):
+        moved = 0
+        for r in assign_shards(documents, 12, grown=changed).collect():
+            old, new = descend(r.doc_id, shard_tree(12)), descend(r.doc_id, changed)
+            assert (r.shard, r.grown_shard) == (old[2], new[2])
+            if old != new:
+                moved += 1
+                level = next(i for i in range(3) if old[i] != new[i])
+                assert (new if gains else old)[:level + 1] == path[:level + 1]
+        assert moved
+    assert r.grown_shard != 9
+
+
+@pytest.mark.parametrize("shards", [1, 3, 13])
+def test_one_more_shard_takes_rows_only_into_itself(documents, shards):
+    rows = assign_shards(documents, shards).collect()
+    assert all(r.grown_shard in (r.shard, shards) for r in rows)
+    assert 0.5 < sum(r.grown_shard == shards for r in rows) * (shards + 1) / len(rows) < 1.5
 
 
 def test_shards_of_odd_rows(odd_docs, no_docs):
