@@ -1,5 +1,6 @@
 """Questions to the food delivery hubs: delivery times, customer retention, prices
-charged against the menu, dishes ordered together and moves of primary addresses.
+charged against the menu, dishes ordered together, moves of primary addresses, and
+which columns are keys or refer to one.
 
 Every job takes the folder holding the landing tables and returns a DataFrame.
 """
@@ -11,8 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from stratum.functions import is_truthy
-from stratum.plans.food import FoodModel, delivered, history_state, latest_delivery
+from stratum.operators.discovery import describe_keys
+from stratum.plans.food import FoodModel, delivered, history_state, hub_output, hub_state, latest_delivery
 from stratum.plans.food_entities import ENTITIES
+from stratum.session import configure
 from stratum.sources.tables import materialize
 
 ESTIMATE = r"(?i)^([0-9]+) *(?:m|mins?|minutes?)\z"
@@ -156,3 +159,11 @@ def address_changes(versions: DataFrame) -> DataFrame:
 
 def address_changes_report(spark: SparkSession, root: str) -> DataFrame:
     return address_changes(history_state(FoodModel(spark, root).spark, root, ENTITIES["address"]))
+
+
+def key_discovery_report(spark: SparkSession, root: str) -> DataFrame:
+    """Keys and references of the nine hubs, without the declared ones being known."""
+    names = {name: "order" if name == "orders" else "order_line" if name == "order_lines" else name
+             for name in ENTITIES}
+    return describe_keys({hub: materialize(hub_output(hub_state(configure(spark), root, ENTITIES[name]), ENTITIES[name]),
+                                           f"food_{hub}_hub") for name, hub in names.items()})

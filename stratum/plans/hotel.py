@@ -14,6 +14,7 @@ from stratum.functions import (clean_email, null_tokens, recode, title_case, try
                                try_number, try_whole_number)
 from stratum.operators.quality import check_rule, count_failures
 from stratum.operators.relational import top_k
+from stratum.operators.spelling import correct_spelling, count_spellings, misspellings
 from stratum.session import configure
 from stratum.sources.files import load_permissive
 from stratum.sources.tables import materialize, read_source, write_table
@@ -156,6 +157,14 @@ def occupancy(rows: DataFrame) -> DataFrame:
                                               F.sum("num_guests").alias("guests"), F.sum("_share").alias("revenue")))
 
 
+def spelling_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Write the bookings with corrected cities and statuses; return the corrections."""
+    bookings, columns = bronze_table(spark, root), ["hotel_city", "booking_status"]
+    repairs = materialize(misspellings(count_spellings(bookings, columns)), "hotel_spelling")
+    write_table(correct_spelling(bookings, repairs, columns), work_path(spark, "hotel_respelled"))
+    return repairs
+
+
 def audit_report(spark, root): return audit(bronze_table(spark, root))
 def status_report(spark, root): return status_values(bronze_table(spark, root))
 def occupancy_report(spark, root): return occupancy(gold(spark, root))
