@@ -16,6 +16,22 @@ from stratum.llm.packing import pack, token_pieces
 from stratum.llm.simhash import near_duplicates
 from stratum.sources import materialize, read_source
 
+# Python workers get whole texts, so they get few at once. Batches fill memory on both
+# sides, and neither the workers nor Spark's executors give it back between stages.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxRecordsPerBatch": "500",
+                 "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+
+
+def _with_small_batches(spark: SparkSession) -> None:
+    for name, value in SMALL_BATCHES.items():
+        spark.conf.set(name, value)
+
+
+def _plain(docs: DataFrame) -> DataFrame:
+    """The rows with names for further columns that no stage uses for its own."""
+    return docs.toDF(*[c if c in ("doc_id", "text", "lang", "source") else f"_further_{i}"
+                       for i, c in enumerate(docs.columns)])
+
 
 def _numbered(docs: DataFrame) -> DataFrame:
     """The stored rows, each with a ``_row`` and a ``_key`` of its own. Keys order
@@ -32,9 +48,18 @@ def _without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep documents whose language can be told. The prediction replaces ``lang``."""
-    found = identify_languages(docs, learn(docs, F.lit(True))).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    """Keep documents whose language can be told. The prediction replaces ``lang``.
+
+    Null texts and those without letters go. If no document has a language to learn
+    from, none can be told from another, and all documents stay as they are.
+    """
+    _with_small_batches(spark)
+    samples = learn(docs, F.lit(True))
+    if not samples:
+        return docs
+    rows = _plain(docs)
+    found = identify_languages(rows, samples).where(F.col("lang_pred") != UNKNOWN)
+    return found.withColumn("lang", F.col("lang_pred")).select(rows.columns).toDF(*docs.columns)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
@@ -45,20 +70,25 @@ def distinct_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
 
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Keep one row of each group of near-duplicates: the one with the smallest id."""
+    _with_small_batches(spark)
     rows = _numbered(docs)
     found = near_duplicates(rows, words=3, distance=3, key="_key")
     return _without(rows, found.where("_key._row != component_id._row"))
 
 
 def weighted_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Repeat or leave out documents so that sources come near their target weights."""
-    taken = copies_taken(docs, mix_thresholds(docs)[1]).where("copies > 0")
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))).select(docs.columns)
+    """Repeat or leave out documents so that sources come near their target weights.
+    Null sources are one source; documents without words cost nothing."""
+    rows = _plain(docs)
+    taken = copies_taken(rows, mix_thresholds(rows)[1]).where("copies > 0")
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies")))
+    return taken.withColumn("_copy", copies).select(rows.columns).toDF(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Place every document's tokens in sequences of 4096. Each row holds the token
     ids of a piece, so a sequence is its rows' ``ids`` in the order of ``offset``."""
+    _with_small_batches(spark)
     return pack(materialize(token_pieces(docs, 4096), "pieces"), 4096)
 
 

@@ -35,3 +35,41 @@ def test_one_row_of_each_text_stays(spark, stage):
     kept = stage(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == [(1, dog), (2, cat), (None, sun)]
+
+
+ENGLISH, GERMAN = "the cat sat on the mat and looked at the dog", "die katze sitzt auf der matte und sieht den hund"
+
+
+def test_further_columns_keep_their_values(spark):
+    """Also those named like columns that the stages use themselves."""
+    further = ["score", "target", "whole", "below", "copies", "lang_pred", "size"]
+    rows = [(i, (ENGLISH, GERMAN)[i % 2], ("en", "de")[i % 2], "ab"[i % 3 % 2], *[f"{c}{i}" for c in further])
+            for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string, "
+                                 + ", ".join(f"{c} string" for c in further))
+    for stage in (corpus_pipeline.known_languages, corpus_pipeline.weighted_sources):
+        kept = stage(spark, docs, "")
+        assert kept.columns == docs.columns
+        found = set(map(tuple, kept.collect()))
+        assert found <= set(rows) and len(found) > 20
+
+
+def test_languages_of_odd_documents(spark):
+    schema = "doc_id bigint, text string, lang string, source string"
+    rows = [(1, ENGLISH, "en", "a"), (2, GERMAN, "de", "a"), (3, ENGLISH, None, "a"), (4, None, "en", "a"),
+            (5, "", None, "a"), (6, "12 + 3", "de", "a"), (7, GERMAN + " " + GERMAN * 2000, None, None)]
+    kept = corpus_pipeline.known_languages(spark, spark.createDataFrame(rows, schema), "")
+    assert {r.doc_id: r.lang for r in kept.collect()} == {1: "en", 2: "de", 3: "en", 7: "de"}
+    unlabelled = spark.createDataFrame([(*r[:2], None, r[3]) for r in rows], schema)
+    assert corpus_pipeline.known_languages(spark, unlabelled, "").count() == len(rows)
+
+
+def test_all_stages(spark, tmp_path):
+    texts = [f"{ENGLISH} {i} times {i * i} over {i * 7919} hills" for i in range(30)] + [ENGLISH, f" {ENGLISH}", None]
+    rows = [(i, text, "en", "ab"[i % 2]) for i, text in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    for name, part in (("full", docs), ("empty", docs.limit(0))):
+        part.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+    found = corpus_pipeline.run(spark, f"{tmp_path}/full").collect()
+    assert found and all(r.doc_id < 32 for r in found) and {"ids", "sequence_id", "offset"} <= set(found[0].asDict())
+    assert corpus_pipeline.run(spark, f"{tmp_path}/empty").count() == 0
