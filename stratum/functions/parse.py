@@ -21,7 +21,7 @@ def try_number(c, precision: int = 38, scale: int = 0) -> Column:
 
 def try_id(c) -> Column:
     """Trimmed text as a whole-number id (half away from zero); bad text gives null."""
-    return F.round(F.trim(col(c)).try_cast("decimal(38,6)"), 0).try_cast("bigint")
+    return try_number(c).try_cast("bigint")
 
 
 def try_whole_number(c, type_name: str = "int") -> Column:

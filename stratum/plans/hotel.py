@@ -86,7 +86,7 @@ def clean(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
         cin.alias("check_in_date"), cout.alias("check_out_date"),
         "room_type",
         guests.alias("num_guests"),
-        F.abs(F.round(_amount("total_amount"), 0)).cast("double").alias("total_amount"),
+        F.abs(try_number("total_amount")).cast("double").alias("total_amount"),
         "currency",
         recode("booking_status", STATUS_FIXES, lower_match=True).alias("booking_status"),
         F.col("num_guests").alias("_raw_guests"),
@@ -201,7 +201,7 @@ clean AS (
               ELSE booking_status END AS booking_status,
          room_type, check_in_date,
          TRY_CAST(trim(num_guests) AS INTEGER) AS num_guests,
-         abs(round(TRY_CAST(trim(total_amount) AS DECIMAL(38,6)), 0))::DOUBLE AS total_amount
+         abs(TRY_CAST(trim(total_amount) AS DECIMAL(38,0)))::DOUBLE AS total_amount
   FROM d
   WHERE check_in_date IS NOT NULL AND check_out_date IS NOT NULL
     AND check_out_date >= check_in_date

@@ -136,3 +136,22 @@ def test_violations_name_each_broken_limit(spark):
     checked = food_constraints.with_violations(hub, ["name", "price"], {"name": 3})
     found = checked.select("id", F.inline("violations"))
     assert rows(found) == [(2, "name", "too long"), (2, "price", "null"), (3, "name", "null")]
+
+
+def test_clean_bookings(spark):
+    """Amounts are rounded once, stays that end before they begin go, odd guest counts are set aside."""
+    def booking(i, **values):
+        row = dict.fromkeys(hotel.COLUMNS) | {"booking_id": str(i), "check_in_date": "2024-01-02",
+                                              "check_out_date": " 01/03/2024 ", "num_guests": "2"} | values
+        return tuple(row[c] for c in hotel.COLUMNS)
+    raw = spark.createDataFrame([
+        booking(1, total_amount="120.4999999", hotel_city=" new DELHI", booking_status="Confirmd"),
+        booking(2, total_amount="-120.60", customer_email=" A@b.com", booking_status="Cancelled"),
+        booking(3, total_amount="much", num_guests=None, check_out_date="2024-01-02"),
+        booking(4, check_out_date="2024-01-01"), booking(5, check_in_date="2024-02-30"),
+        booking(6, num_guests="two")], ", ".join(f"{c} string" for c in hotel.COLUMNS))
+    silver, aside = hotel.clean(hotel.to_bronze(raw))
+    assert rows(silver, ["booking_id", "hotel_city", "customer_email", "num_guests", "total_amount", "booking_status"]) == [
+        ("1", "New Delhi", None, 2, 120.0, "Confirmed"), ("2", None, "a@b.com", 2, 121.0, "Cancelled"),
+        ("3", None, None, None, None, None)]
+    assert [(r.booking_id, r.raw_num_guests) for r in aside.collect()] == [("6", "two")]

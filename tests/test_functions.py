@@ -27,7 +27,7 @@ def test_clean_email(spark):
 def test_numbers_round_half_away_from_zero(spark):
     out = one(spark, ["99.5", "-2.5", " 12 ", "abc"], lambda c: try_number(c, 38, 0))
     assert out == [Decimal(100), Decimal(-3), Decimal(12), None]
-    assert one(spark, ["12.5", " 7 ", "x"], try_id) == [13, 7, None]
+    assert one(spark, ["12.5", " 7 ", "x", "12.4999999", "9" * 20], try_id) == [13, 7, None, 12, None]
 
 
 def test_parse_bool_is_three_valued(spark):
