@@ -194,5 +194,6 @@ def identify_languages(docs: DataFrame, samples: dict[str, str], text: str = "te
         pa.default_memory_pool().release_unused()
         return found
 
-    return (kept.withColumn("_guess", predict(letters_only(F.col(text))))
+    # Spark would work out a deterministic function once more for a filter on its result.
+    return (kept.withColumn("_guess", predict.asNondeterministic()(letters_only(F.col(text))))
             .select(*kept.columns, "_guess.lang_pred", "_guess.score"))

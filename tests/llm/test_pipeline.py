@@ -64,6 +64,16 @@ def test_languages_of_odd_documents(spark):
     assert corpus_pipeline.known_languages(spark, unlabelled, "").count() == len(rows)
 
 
+def test_each_language_is_told_once(spark, capsys):
+    """Telling it again for the filter takes twice the time, and twice the Python workers."""
+    docs = spark.createDataFrame([(1, ENGLISH, "en", "a"), (2, GERMAN, "de", "a")],
+                                 "doc_id bigint, text string, lang string, source string")
+    kept = corpus_pipeline.known_languages(spark, docs, "")
+    capsys.readouterr()
+    kept.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_all_stages(spark, tmp_path):
     texts = [f"{ENGLISH} {i} times {i * i} over {i * 7919} hills" for i in range(30)] + [ENGLISH, f" {ENGLISH}", None]
     rows = [(i, text, "en", "ab"[i % 2]) for i, text in enumerate(texts)]
