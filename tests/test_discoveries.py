@@ -151,3 +151,14 @@ def test_keys_and_references_equal_a_search_of_all_sets(spark, monkeypatch, firs
     columns = ["kind", "hub", "column_names", "parent_hub", "parent_column", "matched_share"]
     assert Counter(map(tuple, discovery.describe_keys(tables).select(columns).collect())) == Counter(expected)
     assert any(e[0] == "reference" for e in expected)
+
+
+def test_only_likely_keys_are_searched_in_all_rows(spark, monkeypatch):
+    """Values that repeat far apart are found in a part of them."""
+    monkeypatch.setattr(discovery, "FIRST_ROWS", 10)
+    search, searched = discovery._repeated, []
+    monkeypatch.setattr(discovery, "_repeated", lambda tables, sets, parts: (
+        searched.append((parts, sets)) or search(tables, sets, parts)))
+    table = spark.range(4000).selectExpr("id", "id % 2000 AS twice")
+    assert discovery.find_keys({"t": table}, largest=1) == {"t": [("id",)]}
+    assert searched[-1] == (1, [("t", ("id",))])
