@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 from stratum.functions import safe_ratio
 
+# Bits that tell which keys a table may hold. All tasks get them, however many keys there are.
+KEY_BITS = 1 << 24
+
 
 def project(df: DataFrame, columns) -> DataFrame:
     """Select columns given as a list of names or as a ``{new: old-or-Column}`` mapping."""
@@ -69,6 +72,25 @@ def orphans(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str
             .join(keys, F.col(child_col) == F.col("_parent_key"), "left_anti"))
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose ``key`` may be in the one column of ``keys``, and the others.
+
+    Each key sets a bit by its hash, so the others surely have no match. Only the
+    first part needs a join with ``keys``, which spares a shuffle of wide rows
+    where few match. The more keys, the more rows without a match are in it.
+    """
+    def word_and_bit(column):
+        spot = F.pmod(F.xxhash64(column), F.lit(KEY_BITS))
+        return F.shiftright(spot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (spot % 64).cast("int"))
+
+    word, bit = word_and_bit(keys.columns[0])
+    bits = keys.select(word.alias("_word"), bit.alias("_bits")).groupBy("_word").agg(F.bit_or("_bits").alias("_bits"))
+    word, bit = word_and_bit(key)
+    marked = rows.join(F.broadcast(bits), word == bits["_word"], "left")
+    found = F.coalesce(bits["_bits"].bitwiseAND(bit) != 0, F.lit(False))
+    return marked.where(found).select(rows["*"]), marked.where(~found).select(rows["*"])
+
+
 def union_distinct(a: DataFrame, b: DataFrame) -> DataFrame:
     """Set union by column name."""
     return a.unionByName(b).distinct()

@@ -1,13 +1,16 @@
 """The corpus pipeline's stages on small inputs."""
 
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from stratum.llm.wordpieces import tokenizer_path
+from stratum.session import work_path
 
 
 def test_sequences_hold_the_tokens_of_all_documents(spark):
@@ -37,6 +40,29 @@ def test_one_row_of_each_text_stays(spark, stage):
     assert sorted(map(tuple, kept.collect()), key=str) == [(1, dog), (2, cat), (None, sun)]
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.distinct_texts, corpus_pipeline.distinct_fingerprints])
+def test_stored_texts_are_not_stored_again(spark, tmp_path, stage):
+    """A stage that finds a few copies writes less than the table that it reads."""
+    def written(folder):
+        return sum(p.stat().st_size for p in Path(folder).rglob("*.parquet"))
+
+    # Made-up words that hardly compress; every 50th text comes twice.
+    words = F.concat_ws(" ", *[F.sha2(F.concat_ws("-", F.col("id") % 980, F.lit(i)), 256) for i in range(60)])
+    spark.range(1000).select(F.col("id").alias("doc_id"), words.alias("text")).write.parquet(f"{tmp_path}/docs")
+    work = Path(work_path(spark, "any").removeprefix("file:")).parent
+    before = written(work)
+    kept = stage(spark, spark.read.parquet(f"{tmp_path}/docs"), "")
+    assert kept.agg(F.count("*"), F.max("doc_id")).first() == (980, 979)
+    assert written(work) - before < written(f"{tmp_path}/docs") / 2
+
+
+def test_rows_that_share_a_place_in_a_file(spark, tmp_path):
+    """Each stored row comes twice, so its place doesn't tell the copies apart."""
+    spark.createDataFrame([(1, "one text"), (2, "another")], "doc_id bigint, text string").write.parquet(f"{tmp_path}/docs")
+    docs = spark.read.parquet(f"{tmp_path}/docs").withColumn("copy", F.explode(F.array(F.lit(1), F.lit(2))))
+    assert sorted(r.doc_id for r in corpus_pipeline.distinct_texts(spark, docs, "").collect()) == [1, 2]
+
+
 ENGLISH, GERMAN = "the cat sat on the mat and looked at the dog", "die katze sitzt auf der matte und sieht den hund"
 
 

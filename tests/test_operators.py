@@ -11,7 +11,7 @@ from stratum.operators.history import date_spine, restore_before, scd2_apply, sn
 from stratum.operators.merge import (ORDER, append_new, apply_changes, assign_sequence,
                                      delete_where, table_changes, upsert, upsert_partial)
 from stratum.operators.quality import check_relationship, check_unique
-from stratum.operators.relational import period_delta, revenue_kpis
+from stratum.operators.relational import period_delta, revenue_kpis, split_by_keys
 from tests.conftest import rows
 
 def T(d):
@@ -172,3 +172,13 @@ def test_masking_replaces_nulls_and_tags_travel(spark, tmp_path):
     tagged = tag_columns(df, {"phone": "PII"})
     tagged.write.parquet(str(tmp_path / "t"))
     assert spark.read.parquet(str(tmp_path / "t")).schema["phone"].metadata["sensitivity"] == "PII"
+
+
+def test_split_by_keys_leaves_few_rows_to_join(spark):
+    """Null keys match too, and columns keep their values whatever they are called."""
+    table = spark.range(20000).select(F.expr("nullif(id, 7)").alias("k"), F.lit("x").alias("_word"), F.lit("y").alias("_bits"))
+    keys = spark.createDataFrame([(i * 100,) for i in range(100)] + [(None,)], "id bigint")
+    doubtful, others = split_by_keys(table, keys, "k")
+    assert {r.id for r in keys.collect()} <= {r.k for r in doubtful.collect()}
+    assert doubtful.count() < 150 and doubtful.count() + others.count() == 20000
+    assert others.select("_word", "_bits").distinct().collect() == [("x", "y")]
